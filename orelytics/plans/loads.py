@@ -355,3 +355,78 @@ def production_by_date(spark: SparkSession, base_dir: str, target_dir: str | Non
 
 
 PRODUCTION_BY_DATE_SQL = "SELECT production_id, date_id, equipment_id, tons_mined FROM fact_production"
+
+
+# --------------------------------------------------------------------------
+# Dimension loads driven by a batch DataFrame
+# --------------------------------------------------------------------------
+
+def insert_with_audit(spark: SparkSession, batch: DataFrame, equipment_path: str, log_path: str) -> DataFrame:
+    """Append a batch of machines to the equipment table and one log row per
+    inserted machine (``INSERT`` with 'name / inventory number'), both
+    derived from the same batch; returns the log rows of this batch."""
+    stamp = _now()
+    batch.write.mode("append").parquet(equipment_path)
+    log = batch.select("equipment_id", F.lit("INSERT").alias("action"),
+                       F.concat(F.col("equipment_name"), F.lit(" / "), F.col("inventory_number")).alias("details"),
+                       F.lit(stamp).cast("timestamp_ntz").alias("logged_at"))
+    log.write.mode("append").parquet(log_path)
+    written = spark.read.parquet(log_path).where(F.col("logged_at") == F.lit(stamp).cast("timestamp_ntz"))
+    return shape(written.join(batch.select("equipment_id"), "equipment_id", "left_semi"),
+                 "equipment_id bigint, action string, details string")
+
+
+OPERATOR_COLUMNS = ("operator_id bigint, tab_number string, last_name string, first_name string, "
+                    "middle_name string, position string, qualification string, hire_date date, mine_id int")
+
+
+def upsert_operators(spark: SparkSession, current: DataFrame, batch: DataFrame, new_path: str) -> DataFrame:
+    """Insert-or-update operators on ``tab_number``: an existing operator
+    changes only position and qualification, a new tab number is inserted
+    whole. Writes the new table to ``new_path`` and returns it."""
+    state = upsert(shape(current, OPERATOR_COLUMNS), shape(batch, OPERATOR_COLUMNS), ["tab_number"],
+                   ["position", "qualification"])
+    state.write.mode("overwrite").parquet(new_path)
+    return shape(spark.read.parquet(new_path), OPERATOR_COLUMNS)
+
+
+REASON_COLUMNS = "reason_id int, reason_code string, reason_name string, category string, description string"
+
+
+def merge_reasons(spark: SparkSession, current: DataFrame, source: DataFrame, new_path: str) -> DataFrame:
+    """Merge staged downtime reasons on ``reason_code``: matched codes take
+    the source's name, category and description (NULLs too); new codes get
+    fresh ids after the current maximum. Fails on a repeated source code."""
+    from orelytics.operators.changes import merge_dimension
+    state = merge_dimension(shape(current, REASON_COLUMNS), source, "reason_code", "reason_id",
+                            ["reason_name", "category", "description"])
+    state.write.mode("overwrite").parquet(new_path)
+    return shape(spark.read.parquet(new_path), REASON_COLUMNS)
+
+
+NATURAL_KEY = ["date_id", "shift_id", "equipment_id", "operator_id"]
+
+
+def new_production_rows(target: DataFrame, staged: DataFrame, keys=NATURAL_KEY) -> DataFrame:
+    """Valid staged rows (tons >= 0, hours > 0) whose natural key is not in
+    the target. A NULL key part never matches, so such rows are new; copies
+    inside the batch are all kept."""
+    valid = staged.where(is_true((F.col("tons_mined") >= 0) & (F.col("operating_hours") > 0)))
+    return valid.join(target.select(*keys).distinct(), list(keys), "left_anti").select(*staged.columns)
+
+
+def append_new_rows(spark: SparkSession, target_path: str, staged: DataFrame, keys=NATURAL_KEY) -> DataFrame:
+    """Append the new staged rows to the production table at
+    ``target_path``; returns the added rows and leaves the counts before and
+    after to :func:`table_rows`."""
+    target = spark.read.parquet(target_path)
+    added = new_production_rows(target, staged, keys)
+    batch_path = f"{target_path}_batch_{_dt.datetime.now().strftime('%Y%m%d%H%M%S%f')}"
+    shape(added, PRODUCTION_COLUMNS).write.mode("overwrite").parquet(batch_path)
+    spark.read.parquet(batch_path).write.mode("append").parquet(target_path)
+    return shape(spark.read.parquet(batch_path), "production_id bigint, date_id int, shift_id int, "
+                                                 "equipment_id bigint, operator_id bigint, tons_mined decimal(12,2)")
+
+
+def table_rows(spark: SparkSession, path: str) -> int:
+    return spark.read.parquet(path).count()
