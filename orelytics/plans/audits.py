@@ -31,34 +31,42 @@ AUDIT_CHECKS = [
 ]
 
 
+def _counts(df: DataFrame, checks: dict[int, object]) -> DataFrame:
+    """One aggregate pass over ``df`` giving a (check_id, affected_rows) row per check."""
+    agg = df.agg(*[F.count_if(cond).alias(f"c{i}") for i, cond in checks.items()])
+    return agg.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("check_id"), F.col(f"c{i}").alias("affected_rows")) for i in checks])).alias("r")
+    ).select("r.*")
+
+
+def _row_count(df: DataFrame, check_id: int) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("affected_rows")).select(F.lit(check_id).alias("check_id"), "affected_rows")
+
+
 def warehouse_audit(spark: SparkSession, base_dir: str, date_from: int = 20240101,
                     date_to: int = 20241231) -> DataFrame:
     """The eight warehouse checks, one row each with its affected row count.
-    Checks 3, 5, 6 and 8 look at all dates; the others at the range."""
+    Checks 3, 5, 6 and 8 look at all dates; the others at the range. Each
+    table is aggregated once for all of its checks; the per-table results are
+    unioned into one plan."""
     wh = Warehouse(spark, base_dir)
     in_range = F.col("date_id").between(date_from, date_to)
-    prod = wh.fact_production.agg(
-        F.count_if(in_range & (F.col("tons_mined") < 0)).alias("c1"),
-        F.count_if(in_range & (F.col("tons_mined") > 500)).alias("c2"),
-        F.count_if((F.col("operating_hours") == 0) & (F.col("tons_mined") > 0)).alias("c3"))
+    tons, hours, fe = F.col("tons_mined"), F.col("operating_hours"), F.col("fe_content")
+    prod = _counts(wh.fact_production, {1: in_range & (tons < 0), 2: in_range & (tons > 500),
+                                        3: (hours == 0) & (tons > 0)})
     lo, hi = as_date(date_from), as_date(date_to)
     worked = wh.facts_in_range("fact_production", date_from, date_to).select("date_id").distinct()
-    idle_days = (date_spine(spark, lo, hi).withColumn("date_id", date_id_of("day"))
-                 .join(worked, "date_id", "left_anti").agg(F.count(F.lit(1))))
-    fe = F.col("fe_content")
-    bad_fe = wh.fact_ore_quality.agg(F.count_if(fe.isNotNull() & ((fe < 0) | (fe > 100))))
-    long_stops = wh.fact_downtime.agg(F.count_if(F.col("duration_min") > 1440))
+    idle_days = _row_count(date_spine(spark, lo, hi).withColumn("date_id", date_id_of("day"))
+                           .join(worked, "date_id", "left_anti"), 4)
+    samples = _counts(wh.fact_ore_quality, {5: fe.isNotNull() & ((fe < 0) | (fe > 100))})
+    stops = _counts(wh.fact_downtime, {6: F.col("duration_min") > 1440})
     reporting = wh.facts_in_range("fact_telemetry", date_from, date_to).select("equipment_id").distinct()
-    silent = wh.dim_equipment.join(reporting, "equipment_id", "left_anti").agg(F.count(F.lit(1)))
-    dup_groups = (wh.fact_production.groupBy("equipment_id", "shift_id", "date_id").count()
-                  .where(F.col("count") > 1).agg(F.count(F.lit(1))))
-    counts = {1: prod.select("c1").scalar(), 2: prod.select("c2").scalar(), 3: prod.select("c3").scalar(),
-              4: idle_days.scalar(), 5: bad_fe.scalar(), 6: long_stops.scalar(), 7: silent.scalar(),
-              8: dup_groups.scalar()}
-    rows = F.array(*[F.struct(F.lit(i).alias("check_id"), F.lit(name).alias("check_name"),
-                              F.lit(sev).alias("severity"), counts[i].alias("affected_rows"))
-                     for i, name, sev in AUDIT_CHECKS])
-    out = spark.range(1).select(F.explode(rows).alias("c")).select("c.*")
+    silent = _row_count(wh.dim_equipment.join(reporting, "equipment_id", "left_anti"), 7)
+    dups = _row_count(wh.fact_production.groupBy("equipment_id", "shift_id", "date_id").count()
+                      .where(F.col("count") > 1), 8)
+    counts = prod.unionByName(idle_days).unionByName(samples).unionByName(stops).unionByName(silent).unionByName(dups)
+    meta = spark.createDataFrame(AUDIT_CHECKS, "check_id int, check_name string, severity string")
+    out = F.broadcast(meta).join(counts, "check_id")
     return shape(out, "check_id int, check_name string, severity string, affected_rows bigint")
 
 
