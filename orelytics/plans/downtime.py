@@ -344,15 +344,29 @@ def register_downtime_report_function(spark: SparkSession) -> None:
 
 def unplanned_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per unplanned stoppage: the machine's previous and next stoppage
-    dates, days since the previous, and the machine's mean gap."""
+    dates, days since the previous, and the machine's mean gap.
+
+    The per-machine window runs over machine-days, not stoppages, so its
+    partitions are bounded by the calendar even for a machine holding most
+    rows. Within a day, neighbours share the day's date. The mean of the
+    non-null gaps telescopes to ``(last day - first day) / (stoppages - 1)``,
+    a grouped aggregate.
+    """
     wh = Warehouse(spark, base_dir)
     rows = (wh.fact_downtime.where(F.col("is_planned") == F.lit(False))
-            .select("downtime_id", "equipment_id", date_of("date_id").alias("day"), "date_id"))
-    w = W.partitionBy("equipment_id").orderBy("date_id", "downtime_id")
-    with_gaps = (rows.withColumn("prev_date", F.lag("day").over(w))
-                 .withColumn("next_date", F.lead("day").over(w))
-                 .withColumn("gap_days", F.datediff("day", "prev_date")))
-    out = with_gaps.withColumn("avg_gap", F.avg("gap_days").over(W.partitionBy("equipment_id")))
+            .select("downtime_id", "equipment_id", "date_id", date_of("date_id").alias("day")))
+    days = rows.groupBy("equipment_id", "date_id").agg(F.count(F.lit(1)).alias("n"), F.first("day").alias("d"))
+    by_day = W.partitionBy("equipment_id").orderBy("date_id")
+    days = days.select("equipment_id", "date_id", "n", F.lag("d").over(by_day).alias("prev_day"),
+                       F.lead("d").over(by_day).alias("next_day"))
+    machines = rows.groupBy("equipment_id").agg(
+        F.try_divide(F.datediff(F.max("day"), F.min("day")).cast("double"),
+                     (F.count(F.lit(1)) - 1).cast("double")).alias("avg_gap"))
+    pos = F.row_number().over(W.partitionBy("equipment_id", "date_id").orderBy("downtime_id"))
+    out = (rows.withColumn("pos", pos).join(days, ["equipment_id", "date_id"]).join(machines, "equipment_id")
+           .withColumn("prev_date", F.when(F.col("pos") > 1, F.col("day")).otherwise(F.col("prev_day")))
+           .withColumn("next_date", F.when(F.col("pos") < F.col("n"), F.col("day")).otherwise(F.col("next_day")))
+           .withColumn("gap_days", F.datediff("day", "prev_date")))
     return shape(out, "downtime_id bigint, equipment_id bigint, day date, prev_date date, next_date date, "
                       "gap_days int, avg_gap double")
 

@@ -2,6 +2,7 @@ import pytest
 
 from orelytics.plans import basics as b
 from tests.oracle import assert_same_rows
+from tests.plans import plan_text
 
 NAMES = ["scan_table", "shift_labels_source", "production_calendar", "typed_staging_table", "telemetry_clone",
          "project_columns", "filter_compare", "filter_between", "filter_in_list", "filter_null", "case_searched",
@@ -17,6 +18,6 @@ def test_matches_sql(spark, sf001, name):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = b.scan_table(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(b.scan_table(spark, sf001))
     assert "PushedFilters: [IsNotNull(date_id), EqualTo(date_id,20240315)]" in plan
     assert "ReadSchema: struct<date_id:int,equipment_id:bigint,tons_mined:decimal(12,2)>" in plan

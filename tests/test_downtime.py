@@ -48,3 +48,16 @@ def test_sql_table_function_matches_dataframe(spark, sf001):
     via_sql = spark.sql("SELECT * FROM equipment_downtime_report(1, 20240101, 20240331)")
     via_df = d.machine_downtime_report(spark, sf001)
     assert sorted(via_sql.collect()) == sorted(via_df.collect())
+
+
+def test_gaps_with_same_day_neighbours(spark, scratch_dir):
+    # Made-up stoppages: three on one day for machine 7, then one two days later, one for machine 8.
+    rows = [(1, 20240101, 7, 1, False), (2, 20240101, 7, 1, False), (3, 20240101, 7, 1, False),
+            (4, 20240103, 7, 1, False), (5, 20240102, 8, 1, False), (6, 20240105, 7, 1, True)]
+    df = spark.createDataFrame(rows, "downtime_id bigint, date_id int, equipment_id bigint, reason_id int, is_planned boolean")
+    df.write.parquet(f"{scratch_dir}/fact_downtime.parquet")
+    got = {r["downtime_id"]: (str(r["prev_date"]), str(r["next_date"]), r["gap_days"], r["avg_gap"])
+           for r in d.unplanned_gaps(spark, scratch_dir).collect()}
+    assert got == {1: ("None", "2024-01-01", None, 2 / 3), 2: ("2024-01-01", "2024-01-01", 0, 2 / 3),
+                   3: ("2024-01-01", "2024-01-03", 0, 2 / 3), 4: ("2024-01-01", "None", 2, 2 / 3),
+                   5: ("None", "None", None, None)}

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from orelytics.plans import loads as ld
 from tests.oracle import assert_same_rows, duck_rows
+from tests.plans import plan_text
 
 CASES = [
     (ld.shift_summary, ld.SHIFT_SUMMARY_SQL),
@@ -74,5 +75,5 @@ def test_kpi_upsert_rerun_changes_nothing(spark, sf001, scratch_dir):
 def test_clustered_layout_prunes(spark, sf001, scratch_dir):
     path = f"{scratch_dir}/by_date"
     ld.production_by_date(spark, sf001, target_dir=path)
-    plan = spark.read.parquet(path).where("date_id = 20240315")._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "date_id" in plan
+    plan = plan_text(spark.read.parquet(path).where("date_id = 20240315"))
+    assert "PartitionFilters: [isnotnull(date_id" in plan and "(date_id#" in plan
