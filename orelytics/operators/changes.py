@@ -8,9 +8,10 @@ All assignments of one update see the old row, as in SQL.
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from orelytics.operators.windows import with_position
+
 
 def is_true(pred: Column) -> Column:
     """TRUE only for TRUE; a NULL predicate counts as not matched."""
@@ -81,13 +82,14 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: str, id_col: str,
     whole source ordered by key``; matched rows use up positions too, so new
     ids can have gaps. A source key occurring twice raises.
 
-    The position is a global row number, so the source batch is numbered in
-    one partition: this is meant for dimensions, not facts.
+    Positions come from a distributed sort of the source
+    (:func:`orelytics.operators.windows.with_position`), so a large batch is
+    not numbered in one task.
     """
     assert_unique(source, [key], "source")
     cols = target.columns
     max_id = F.coalesce(target.agg(F.max(id_col)).scalar(), F.lit(0))
-    numbered = source.withColumn("_pos", F.row_number().over(W.orderBy(key)))
+    numbered = with_position(source, [F.col(key)], "_pos")
     t = target.select(*[F.col(c).alias(c if c == key else f"_t_{c}") for c in cols]).withColumn("_t", F.lit(True))
     s = numbered.select(key, "_pos", *[F.col(c).alias(f"_s_{c}") for c in source.columns if c != key]) \
         .withColumn("_s", F.lit(True))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orelytics.functions import dec_mean, ratio, round_half, round_half_double, shape
 from orelytics.functions.dates import date_of, date_id_of
+from orelytics.operators.windows import ntile_of, rolling_rows, with_position
 from orelytics.sources.calendar import date_spine
 from orelytics.sources.sinks import append_rows, create_table, create_table_like
 from orelytics.session import run_dir
@@ -384,12 +385,16 @@ FROM fact_production GROUP BY 1
 
 def win_moving_stddev(spark: SparkSession, base_dir: str, machine: int = 1, n: int = 8) -> DataFrame:
     """Rolling mean and sample deviation of one machine's readings per sensor
-    over ``n`` rows."""
+    over ``n`` rows. The frames run per sensor and hour with the preceding
+    rows carried in, so a sensor with most of the readings is not one task."""
     wh = Warehouse(spark, base_dir)
-    w = W.partitionBy("sensor_id").orderBy("date_id", "time_id", "telemetry_id").rowsBetween(-(n - 1), 0)
     v = F.col("sensor_value").cast("double")
-    out = (wh.fact_telemetry.where(F.col("equipment_id") == machine)
-           .select("telemetry_id", "sensor_id", F.avg(v).over(w).alias("avg_n"), F.stddev_samp(v).over(w).alias("std_n")))
+    rows = (wh.fact_telemetry.where(F.col("equipment_id") == machine)
+            .select("telemetry_id", "sensor_id", "date_id", "time_id", "sensor_value"))
+    out = rolling_rows(rows, ["sensor_id"], ["date_id", "time_id", "telemetry_id"],
+                       [F.col("date_id"), F.floor(F.col("time_id") / 100)], n - 1,
+                       {"avg_n": lambda w: F.avg(v).over(w.rowsBetween(-(n - 1), 0)),
+                        "std_n": lambda w: F.stddev_samp(v).over(w.rowsBetween(-(n - 1), 0))})
     return shape(out, "telemetry_id bigint, sensor_id bigint, avg_n double, std_n double")
 
 
@@ -402,11 +407,13 @@ FROM fact_telemetry WHERE equipment_id = 1
 
 
 def win_ntile(spark: SparkSession, base_dir: str, buckets: int = 4) -> DataFrame:
-    """Machines in equal-count buckets by total tons (ties by id)."""
+    """Machines in equal-count buckets by total tons (ties by id). The
+    bucket follows from each machine's position in a distributed sort and the
+    machine count, so the fleet is never ordered in one task."""
     wh = Warehouse(spark, base_dir)
     per = wh.fact_production.groupBy("equipment_id").agg(F.sum("tons_mined").alias("tons"))
-    # One row per machine; the unpartitioned window orders that aggregate only.
-    out = per.withColumn("bucket", F.ntile(buckets).over(W.orderBy(F.col("tons").desc(), "equipment_id")))
+    ranked = with_position(per, [F.col("tons").desc(), F.col("equipment_id")], "pos", count_name="n")
+    out = ranked.withColumn("bucket", ntile_of(F.col("pos"), F.col("n"), buckets))
     return shape(out, "equipment_id bigint, tons decimal(22,2), bucket int")
 
 
@@ -438,7 +445,7 @@ def sort_multi_key(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     order = [F.col("type_name").asc_nulls_last(), F.col("year_manufactured").desc_nulls_first(),
              F.col("equipment_name").asc(), F.col("equipment_id").asc()]
-    out = wh.dim_equipment.withColumn("position", F.row_number().over(W.orderBy(*order))).orderBy("position")
+    out = with_position(wh.dim_equipment, order).orderBy("position")
     return shape(out, "position int, equipment_id bigint, type_name string, year_manufactured int")
 
 
@@ -453,7 +460,7 @@ def sort_by_expression(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     s = F.lower("status")
     prio = F.when(s == "faulty", 1).when(s == "active", 2).otherwise(3)
-    out = wh.dim_sensor.withColumn("position", F.row_number().over(W.orderBy(prio, "sensor_id")))
+    out = with_position(wh.dim_sensor, [prio, F.col("sensor_id")])
     return shape(out, "position int, sensor_id bigint, status string")
 
 

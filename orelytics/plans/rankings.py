@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from orelytics.functions import pct, ratio, round_half, round_half_double, shape
 from orelytics.functions.dates import DAY_NAME_PATTERN, as_date, date_id_of
+from orelytics.operators.windows import ntile_of
 from orelytics.plans.production import daily_tons
 from orelytics.sources.calendar import date_spine
 from orelytics.sources.tables import Warehouse
@@ -27,16 +28,6 @@ def rows_frame(w, n: int):
     return w.rowsBetween(-(n - 1), W.currentRow)
 
 
-def ntile_of(position, count, buckets: int):
-    """Bucket of a 1-based position among ``count`` rows, as ``ntile``
-    assigns it: sizes differ by at most one, larger buckets first."""
-    size = F.floor(count / buckets)
-    rem = count % buckets
-    big = rem * (size + 1)
-    return (F.when(position <= big, F.floor((position - 1) / (size + 1)) + 1)
-            .otherwise(rem + F.floor((position - big - 1) / size) + 1)).cast("int")
-
-
 def share_of_shift(spark: SparkSession, base_dir: str, day: int = 20240115, shift: int = 1) -> DataFrame:
     """Each production row's percent of all tons of one day and shift."""
     wh = Warehouse(spark, base_dir)

@@ -1,6 +1,4 @@
 import pytest
-from pyspark.sql import Window as W
-from pyspark.sql import functions as F
 
 from orelytics.plans import rankings as r
 from tests.oracle import assert_same_rows
@@ -24,14 +22,6 @@ def test_matches_sql(spark, sf001, fn, sql):
     assert_same_rows(fn(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 9, 13, 20])
-def test_ntile_formula_matches_ntile(spark, n):
-    df = spark.range(1, n + 1).withColumnRenamed("id", "pos")
-    got = df.select(r.ntile_of(F.col("pos"), F.lit(n), 4).alias("a"),
-                    F.ntile(4).over(W.orderBy("pos")).alias("b")).collect()
-    assert all(x["a"] == x["b"] for x in got)
-
-
 def test_progress_summary(spark, sf001):
     progress = r.daily_progress(spark, sf001)
     rows = progress.collect()
