@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orelytics.functions import shape
-from orelytics.streaming.incremental import file_stream, run_partials
+from orelytics.streaming.incremental import file_stream, merged_partials, run_partials
 
 RELOAD_COLUMNS = ("production_id bigint, date_id int, shift_id int, equipment_id bigint, operator_id bigint, "
                   "tons_mined decimal(12,2), loaded_at timestamp_ntz")
@@ -28,7 +28,8 @@ def start_reload(spark: SparkSession, source_dir: str, schema: StructType, outpu
     return run_partials(stream, latest_per_record, output_dir, checkpoint_dir, available_now)
 
 
-def reloaded_table(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The keyed result: latest version per record across all micro-batches,
-    so a row arriving late for an earlier day still replaces older versions."""
-    return shape(latest_per_record(spark.read.parquet(output_dir).drop("batch_id")), RELOAD_COLUMNS)
+def reloaded_table(spark: SparkSession, output_dir: str, compacted_dir: str | None = None) -> DataFrame:
+    """The keyed result: latest version per record across all micro-batches
+    (after the newest compaction in ``compacted_dir``, if given), so a row
+    arriving late for an earlier day still replaces older versions."""
+    return shape(merged_partials(spark, output_dir, latest_per_record, compacted_dir), RELOAD_COLUMNS)

@@ -48,3 +48,51 @@ def test_hourly_counts_every_row_once_across_restart(spark, scratch_dir):
     assert got == {(1, 8): (3, 2, 3.0), (2, 0): (1, 0, 1.0)}
     batch = telemetry_hourly.hourly_batch(spark.read.parquet(landing)).collect()
     assert sorted(map(tuple, batch)) == sorted(map(tuple, telemetry_hourly.hourly_table(spark, out).collect()))
+
+
+def test_compaction_keeps_results_and_skips_covered_batches(spark, scratch_dir):
+    from decimal import Decimal
+
+    from orelytics.streaming.incremental import compact_partials
+
+    waves = [[(1, 20240101, 805, Decimal("2.00"), False), (1, 20240101, 830, None, True)],
+             [(1, 20240101, 859, Decimal("4.00"), True), (2, 20240102, 0, Decimal("1.00"), False)],
+             [(1, 20240101, 810, Decimal("6.00"), False), (3, 20240103, 2359, Decimal("-1.00"), True)]]
+    landing, out, ckpt, packed = (f"{scratch_dir}/{n}" for n in ("in", "out", "ckpt", "packed"))
+    schema = _rows(spark, waves[0], TEL_SCHEMA).schema
+
+    def last_batch():
+        return spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+
+    covered = []
+    for wave in waves:
+        _rows(spark, wave, TEL_SCHEMA).write.mode("append").parquet(landing)
+        telemetry_hourly.start_hourly(spark, landing, schema, out, ckpt).awaitTermination()
+        covered.append(compact_partials(spark, out, packed, telemetry_hourly.merge_hourly, last_batch()))
+        assert compact_partials(spark, out, packed, telemetry_hourly.merge_hourly, last_batch()) == covered[-1]
+        want = sorted(map(tuple, telemetry_hourly.hourly_batch(spark.read.parquet(landing)).collect()))
+        assert sorted(map(tuple, telemetry_hourly.hourly_table(spark, out, packed).collect())) == want
+        assert sorted(map(tuple, telemetry_hourly.hourly_table(spark, out).collect())) == want
+    assert covered == sorted(covered) and len(set(covered)) == len(waves)
+
+
+def test_reload_after_compaction_keeps_latest_version(spark, scratch_dir):
+    from decimal import Decimal
+
+    from orelytics.streaming.incremental import compact_partials
+
+    t = dt.datetime
+    first = [(1, 20240101, 1, 5, 7, Decimal("10.00"), t(2024, 1, 1, 8))]
+    later = [(1, 20240101, 1, 5, 7, Decimal("12.50"), t(2024, 2, 1, 8)),
+             (2, 20240102, 2, 5, 7, Decimal("3.00"), t(2024, 1, 2, 8))]
+    landing, out, ckpt, packed = (f"{scratch_dir}/{n}" for n in ("in", "out", "ckpt", "packed"))
+    schema = _rows(spark, first, PROD_SCHEMA).schema
+    _rows(spark, first, PROD_SCHEMA).write.mode("append").parquet(landing)
+    production_reload.start_reload(spark, landing, schema, out, ckpt).awaitTermination()
+    done = spark.read.parquet(out).agg(F.max("batch_id")).first()[0]
+    compact_partials(spark, out, packed, production_reload.latest_per_record, done)
+    _rows(spark, later, PROD_SCHEMA).write.mode("append").parquet(landing)
+    production_reload.start_reload(spark, landing, schema, out, ckpt).awaitTermination()
+    got = {r["production_id"]: float(r["tons_mined"])
+           for r in production_reload.reloaded_table(spark, out, packed).collect()}
+    assert got == {1: 12.5, 2: 3.0}
