@@ -14,26 +14,33 @@ from pyspark.sql import functions as F
 def profile_columns(df: DataFrame, columns: list[str], order_key: str, top: int = 5) -> DataFrame:
     """Per column: non-null distinct count, NULL share, the ``top`` commonest
     values as text (ties to the smaller value) and the Pearson correlation
-    with ``order_key`` (NULL when undefined)."""
-    base = df.agg(F.count(F.lit(1)).alias("_rows"),
-                  *[F.count(c).alias(f"n_{c}") for c in columns],
-                  *[F.corr(F.col(c).cast("double"), F.col(order_key).cast("double")).alias(f"r_{c}")
+    with ``order_key`` (NULL when undefined).
+
+    Two passes over ``df``: one aggregate for the correlations and one
+    unpivot counted per (column, value), NULLs included. The distinct counts,
+    NULL shares and top values all read that one counted relation, so its
+    shuffle runs once and is reused."""
+    corr = df.agg(*[F.corr(F.col(c).cast("double"), F.col(order_key).cast("double")).alias(f"r_{c}")
                     for c in columns])
-    stats = base.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"),
-                 ((F.col("_rows") - F.col(f"n_{c}")) / F.col("_rows")).alias("null_frac"),
-                 F.col(f"r_{c}").alias("order_corr")) for c in columns])).alias("s")).select("s.*")
+    corr = corr.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"r_{c}").alias("order_corr")) for c in columns]))
+        .alias("s")).select("s.*")
     longform = df.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("bigint").alias("value")) for c in columns]))
-        .alias("v")).select("v.*").where(F.col("value").isNotNull())
+        .alias("v")).select("v.*")
     counts = longform.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("freq"))
-    distinct = counts.groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    w = W.partitionBy("column_name").orderBy(F.col("freq").desc(), F.col("value").asc())
+    stats = counts.groupBy("column_name").agg(
+        F.count("value").alias("distinct_values"),
+        (F.sum(F.when(F.col("value").isNull(), F.col("freq")).otherwise(0)) / F.sum("freq")).alias("null_frac"))
+    # NULL values sort last and are dropped after the top-n filter, so both
+    # branches read the same counted relation.
+    w = W.partitionBy("column_name").orderBy(F.col("value").isNull(), F.col("freq").desc(), F.col("value").asc())
     tops = (counts.withColumn("rn", F.row_number().over(w)).where(F.col("rn") <= top)
+            .where(F.col("value").isNotNull())
             .groupBy("column_name")
             .agg(F.sort_array(F.collect_list(F.struct("rn", F.col("value").cast("string").alias("v")))).alias("t"))
             .select("column_name", F.transform("t", lambda x: x["v"]).alias("top_values")))
-    return (stats.join(distinct, "column_name", "left").join(tops, "column_name", "left")
+    return (corr.join(stats, "column_name", "left").join(tops, "column_name", "left")
             .withColumn("distinct_values", F.coalesce("distinct_values", F.lit(0)))
             .select("column_name", "distinct_values", "null_frac", "top_values", "order_corr"))
 

@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orelytics.functions import shape
-from orelytics.functions.dates import as_date, date_id_of
+from orelytics.functions.dates import as_date
 from orelytics.operators.changes import is_true
 from orelytics.operators.profiling import dependency, profile_columns
 from orelytics.session import run_dir
-from orelytics.sources.calendar import date_spine
 from orelytics.sources.tables import Warehouse
 
 AUDIT_CHECKS = [
@@ -46,25 +45,35 @@ def _row_count(df: DataFrame, check_id: int) -> DataFrame:
 def warehouse_audit(spark: SparkSession, base_dir: str, date_from: int = 20240101,
                     date_to: int = 20241231) -> DataFrame:
     """The eight warehouse checks, one row each with its affected row count.
-    Checks 3, 5, 6 and 8 look at all dates; the others at the range. Each
-    table is aggregated once for all of its checks; the per-table results are
-    unioned into one plan."""
+    Checks 3, 5, 6 and 8 look at all dates; the others at the range.
+
+    Each table is read once. Production is grouped by machine, shift and
+    date (partially, before the shuffle) with a counter per row rule; the
+    groups then give checks 1-3 as sums, duplicate groups (8) as a count, and
+    idle days (4) as the range's calendar days less the distinct dates that
+    produced."""
     wh = Warehouse(spark, base_dir)
     in_range = F.col("date_id").between(date_from, date_to)
     tons, hours, fe = F.col("tons_mined"), F.col("operating_hours"), F.col("fe_content")
-    prod = _counts(wh.fact_production, {1: in_range & (tons < 0), 2: in_range & (tons > 500),
-                                        3: (hours == 0) & (tons > 0)})
     lo, hi = as_date(date_from), as_date(date_to)
-    worked = wh.facts_in_range("fact_production", date_from, date_to).select("date_id").distinct()
-    idle_days = _row_count(date_spine(spark, lo, hi).withColumn("date_id", date_id_of("day"))
-                           .join(worked, "date_id", "left_anti"), 4)
+    groups = (wh.fact_production.groupBy("equipment_id", "shift_id", "date_id")
+              .agg(F.count(F.lit(1)).alias("n"), F.count_if(in_range & (tons < 0)).alias("c1"),
+                   F.count_if(in_range & (tons > 500)).alias("c2"),
+                   F.count_if((hours == 0) & (tons > 0)).alias("c3")))
+    calendar_days = (hi - lo).days + 1
+    real_day = F.try_to_date(F.col("date_id").cast("string"), "yyyyMMdd").isNotNull()
+    totals = groups.agg(F.sum("c1").alias("c1"), F.sum("c2").alias("c2"), F.sum("c3").alias("c3"),
+                        (F.lit(calendar_days) - F.count_distinct(F.when(in_range & real_day, F.col("date_id"))))
+                        .alias("c4"),
+                        F.count_if(F.col("n") > 1).alias("c8"))
+    prod = totals.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("check_id"), F.col(f"c{i}").cast("bigint").alias("affected_rows"))
+        for i in (1, 2, 3, 4, 8)])).alias("r")).select("r.*")
     samples = _counts(wh.fact_ore_quality, {5: fe.isNotNull() & ((fe < 0) | (fe > 100))})
     stops = _counts(wh.fact_downtime, {6: F.col("duration_min") > 1440})
     reporting = wh.facts_in_range("fact_telemetry", date_from, date_to).select("equipment_id").distinct()
     silent = _row_count(wh.dim_equipment.join(reporting, "equipment_id", "left_anti"), 7)
-    dups = _row_count(wh.fact_production.groupBy("equipment_id", "shift_id", "date_id").count()
-                      .where(F.col("count") > 1), 8)
-    counts = prod.unionByName(idle_days).unionByName(samples).unionByName(stops).unionByName(silent).unionByName(dups)
+    counts = prod.unionByName(samples).unionByName(stops).unionByName(silent)
     meta = spark.createDataFrame(AUDIT_CHECKS, "check_id int, check_name string, severity string")
     out = F.broadcast(meta).join(counts, "check_id")
     return shape(out, "check_id int, check_name string, severity string, affected_rows bigint")
