@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from orelytics.functions import dec_mean, pct, ratio, round_half, shape
+from orelytics.functions import dec_mean, ratio, round_half, shape
 from orelytics.functions.bands import band
 from orelytics.functions.dates import DAY_NAME_PATTERN, MONTH_NAME_PATTERN, date_of
 from orelytics.sources.tables import Warehouse

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from orelytics.plans import loads as ld
 from tests.oracle import assert_same_rows, duck_rows
