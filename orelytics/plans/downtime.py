@@ -382,3 +382,52 @@ SELECT downtime_id, equipment_id, day, prev_date, next_date, (day - prev_date)::
        avg((day - prev_date)::INT) OVER (PARTITION BY equipment_id) AS avg_gap
 FROM g
 """
+
+
+def machine_reliability(spark: SparkSession, base_dir: str, date_from: int = 20240101,
+                        date_to: int = 20241231) -> DataFrame:
+    """Reliability per machine and month: operating hours from production,
+    failures (unplanned stoppages) and their repair hours, mean time between
+    failures (operating hours per failure), mean time to repair (repair hours
+    per failure) and availability ``100 * operating / (operating + repair)``.
+
+    Each fact is reduced to (machine, month) before the two meet in one full
+    outer join, so machines that only worked or only broke down keep a row.
+    Ratios are NULL without failures (or without any hours); MTBF and MTTR are
+    rounded to 2 decimals and availability to 1, half away from zero.
+    """
+    wh = Warehouse(spark, base_dir)
+    month = (F.col("date_id") / 100).cast("int").alias("month")
+    worked = (wh.facts_in_range("fact_production", date_from, date_to)
+              .groupBy("equipment_id", month).agg(F.sum("operating_hours").alias("operating_hours")))
+    failed = (wh.facts_in_range("fact_downtime", date_from, date_to).where(F.col("is_planned") == F.lit(False))
+              .groupBy("equipment_id", month)
+              .agg(F.count(F.lit(1)).alias("failures"), F.sum("duration_min").alias("repair_min")))
+    both = worked.join(failed, ["equipment_id", "month"], "full")
+    hours = F.coalesce(F.col("operating_hours"), F.lit(0).cast("decimal(22,2)"))
+    repair = F.coalesce(hours_of("repair_min"), F.lit(0))
+    failures = F.coalesce(F.col("failures"), F.lit(0))
+    out = both.select(
+        "equipment_id", "month", hours.alias("operating_hours"), failures.alias("failures"),
+        round_half_double(repair, 2).alias("repair_hours"),
+        round_half_double(ratio(hours, F.nullif(failures, F.lit(0))), 2).alias("mtbf_hours"),
+        round_half_double(ratio(repair, F.nullif(failures, F.lit(0))), 2).alias("mttr_hours"),
+        pct(hours, hours + repair).cast("double").alias("availability_pct"))
+    return shape(out, "equipment_id bigint, month int, operating_hours decimal(22,2), failures bigint, "
+                      "repair_hours double, mtbf_hours double, mttr_hours double, availability_pct double")
+
+
+MACHINE_RELIABILITY_SQL = """
+WITH w AS (SELECT equipment_id, date_id // 100 AS month, sum(operating_hours) AS h FROM fact_production
+           WHERE date_id BETWEEN 20240101 AND 20241231 GROUP BY 1, 2),
+f AS (SELECT equipment_id, date_id // 100 AS month, count(*) AS n, sum(duration_min) AS m FROM fact_downtime
+      WHERE date_id BETWEEN 20240101 AND 20241231 AND is_planned = false GROUP BY 1, 2),
+j AS (SELECT coalesce(w.equipment_id, f.equipment_id) AS equipment_id, coalesce(w.month, f.month)::INT AS month,
+             coalesce(w.h, 0) AS h, coalesce(f.n, 0) AS n, coalesce(f.m, 0) / 60 AS r
+      FROM w FULL JOIN f ON f.equipment_id = w.equipment_id AND f.month = w.month)
+SELECT equipment_id, month, h AS operating_hours, n AS failures, round(r::DECIMAL(38,12), 2)::DOUBLE AS repair_hours,
+       round((h / nullif(n, 0))::DECIMAL(38,12), 2)::DOUBLE AS mtbf_hours,
+       round((r / nullif(n, 0))::DECIMAL(38,12), 2)::DOUBLE AS mttr_hours,
+       round((100 * h / nullif(h + r, 0))::DECIMAL(38,12), 1)::DOUBLE AS availability_pct
+FROM j
+"""

@@ -7,6 +7,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (d.stoppage_counts, d.STOPPAGE_COUNTS_SQL),
+    (d.machine_reliability, d.MACHINE_RELIABILITY_SQL),
     (d.machine_reasons, d.MACHINE_REASONS_SQL),
     (d.weekday_profile, d.WEEKDAY_PROFILE_SQL),
     (d.hourly_starts, d.HOURLY_STARTS_SQL),
