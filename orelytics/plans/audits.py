@@ -235,3 +235,43 @@ c AS (SELECT row_id,
       FROM r)
 SELECT row_id, CASE WHEN error_msg IS NULL THEN 'VALID' ELSE 'ERROR' END AS status, error_msg FROM c
 """
+
+
+LOADED_FACTS = ("fact_production", "fact_telemetry")
+
+
+def load_latency(spark: SparkSession, base_dir: str, date_from: int = 20240101, date_to: int = 20250331,
+                 late_days: int = 7) -> DataFrame:
+    """How late rows reach the warehouse: per loaded fact and month of the
+    event date, rows, rows loaded more than ``late_days`` days after their
+    date, rows stamped before their own date, the longest delay and the
+    median delay in days (interpolated).
+
+    The delay is a whole number of days, so the exact median keeps one
+    counter per distinct delay per month, merged across tasks.
+    """
+    wh = Warehouse(spark, base_dir)
+    parts = []
+    for name in LOADED_FACTS:
+        rows = wh.facts_in_range(name, date_from, date_to)
+        delay = F.datediff(F.to_date("loaded_at"), F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+        parts.append(rows.select(F.lit(name).alias("table_name"),
+                                 (F.col("date_id") / 100).cast("int").alias("month"), delay.alias("delay")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    out = out.groupBy("table_name", "month").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("delay") > late_days).alias("late_rows"),
+        F.count_if(F.col("delay") < 0).alias("early_rows"), F.max("delay").alias("max_delay_days"),
+        F.percentile(F.col("delay"), 0.5).alias("median_delay_days"))
+    return shape(out, "table_name string, month int, rows bigint, late_rows bigint, early_rows bigint, "
+                      "max_delay_days int, median_delay_days double")
+
+
+LOAD_LATENCY_SQL = " UNION ALL ".join(f"""
+SELECT '{t}' AS table_name, (date_id // 100)::INT AS month, count(*) AS rows,
+       count(*) FILTER (WHERE d > 7) AS late_rows, count(*) FILTER (WHERE d < 0) AS early_rows,
+       max(d)::INT AS max_delay_days, quantile_cont(d, 0.5)::DOUBLE AS median_delay_days
+FROM (SELECT date_id, date_diff('day', strptime(date_id::VARCHAR, '%Y%m%d')::DATE, loaded_at::DATE) AS d FROM {t}
+      WHERE date_id BETWEEN 20240101 AND 20250331)
+GROUP BY 1, 2""" for t in LOADED_FACTS)

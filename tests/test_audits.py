@@ -9,6 +9,7 @@ CASES = [
     (a.production_profile, a.PRODUCTION_PROFILE_SQL),
     (a.mine_shaft_dependency, a.MINE_SHAFT_DEPENDENCY_SQL),
     (a.lab_import, a.LAB_IMPORT_SQL),
+    (a.load_latency, a.LOAD_LATENCY_SQL),
 ]
 
 
