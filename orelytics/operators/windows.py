@@ -107,13 +107,16 @@ def rolling_rows(df: DataFrame, key: Sequence[str], order: Sequence[str], bucket
 
 
 def rank_share(df: DataFrame, key: Sequence[str], order: Sequence[str], name: str = "pct_rank") -> DataFrame:
-    """``percent_rank()`` over ``key`` ordered ascending by ``order``:
-    ``(rank - 1) / (rows of the key - 1)``, 0 for a single row. One window
-    row per distinct ordering value, so a key's row count does not matter."""
+    """``percent_rank()`` over ``key`` ordered ascending by ``order`` (NULLs
+    first, as Spark orders them): ``(rank - 1) / (rows of the key - 1)``, 0
+    for a single row. One window row per distinct ordering value, so a key's
+    row count does not matter; rows meet their value NULL-safely."""
     key, order = list(key), list(order)
     values = df.groupBy(*key, *order).agg(F.count(F.lit(1)).alias("_c"))
     before = W.partitionBy(*key).orderBy(*order).rowsBetween(W.unboundedPreceding, -1)
     values = values.select(*key, *order, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"),
                            F.sum("_c").over(W.partitionBy(*key)).alias("_n"))
     share = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.col("_before") / (F.col("_n") - 1))
-    return df.join(values.select(*key, *order, share.alias(name)), key + order)
+    values = values.select(*[F.col(c).alias(f"_v_{c}") for c in key + order], share.alias(name))
+    cond = [df[c].eqNullSafe(values[f"_v_{c}"]) for c in key + order]
+    return df.join(values, cond).drop(*[f"_v_{c}" for c in key + order])

@@ -269,19 +269,29 @@ KPI_COLUMNS = ("mine_id int, date_id int, tons_mined decimal(22,2), oee_percent
                "quality_score double, status string, error_detail string")
 
 
-def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int) -> DataFrame:
+def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int, per_mine_downtime: bool = False) -> DataFrame:
     """One KPI row per mine for a day: tons, ``100 * hours / 8`` (uncapped),
-    downtime hours of every stoppage that day (not split by mine), mean Fe.
-    A mine whose arithmetic fails is kept with status ERROR and a detail."""
+    downtime hours of every stoppage that day (not split by mine, as the
+    original job does; ``per_mine_downtime`` counts only stoppages of the
+    mine's own machines), mean Fe. A mine whose arithmetic fails is kept with
+    status ERROR and a detail."""
     wh = Warehouse(spark, base_dir)
     prod = (wh.fact_production.where(F.col("date_id") == day).groupBy("mine_id")
             .agg(F.sum("tons_mined").alias("tons_mined"), F.sum("operating_hours").alias("hours")))
     fe = (wh.fact_ore_quality.where(F.col("date_id") == day).groupBy("mine_id")
           .agg(F.avg(F.col("fe_content").cast("double")).alias("quality_score")))
-    down_min = wh.fact_downtime.where(F.col("date_id") == day).agg(F.sum("duration_min")).scalar()
+    stoppages = wh.fact_downtime.where(F.col("date_id") == day)
+    mines = wh.dim_mine.select("mine_id")
+    if per_mine_downtime:
+        down = (stoppages.join(wh.dim_equipment.select("equipment_id", "mine_id"), "equipment_id")
+                .groupBy("mine_id").agg(F.sum("duration_min").alias("_down_min")))
+        mines = mines.join(down, "mine_id", "left")
+        down_min = F.col("_down_min")
+    else:
+        down_min = stoppages.agg(F.sum("duration_min")).scalar()
     oee = F.try_divide(F.try_multiply(F.col("hours"), F.lit(100)), F.lit(8))
     failed = F.col("hours").isNotNull() & oee.isNull()
-    out = (wh.dim_mine.select("mine_id").join(prod, "mine_id", "left").join(fe, "mine_id", "left")
+    out = (mines.join(prod, "mine_id", "left").join(fe, "mine_id", "left")
            .select("mine_id", F.lit(day).alias("date_id"), "tons_mined", oee.cast("double").alias("oee_percent"),
                    (down_min / 60.0).alias("downtime_hours"), "quality_score",
                    F.when(failed, "ERROR").otherwise("OK").alias("status"),
@@ -290,14 +300,19 @@ def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int) -> DataFrame:
 
 
 def load_daily_kpi(spark: SparkSession, base_dir: str, day: int = 20240315, current_path: str | None = None,
-                   new_path: str | None = None) -> DataFrame:
+                   new_path: str | None = None, full_refresh: bool = False,
+                   per_mine_downtime: bool = False) -> DataFrame:
     """Upsert one day's KPI rows into the KPI table on (mine, date): an
-    existing key gets only its tons refreshed, a new key is inserted whole.
-    Reads the table at ``current_path`` (none means an empty table), writes
-    the new state to ``new_path`` and returns that day's rows from it."""
-    fresh = daily_kpi_rows(spark, base_dir, day).withColumn("calculated_at", F.lit(_now()).cast("timestamp_ntz"))
+    existing key gets only its tons refreshed (as the original job does; with
+    ``full_refresh`` every KPI column and the status are refreshed), a new key
+    is inserted whole. Reads the table at ``current_path`` (none means an
+    empty table), writes the new state to ``new_path`` and returns that day's
+    rows from it."""
+    fresh = daily_kpi_rows(spark, base_dir, day, per_mine_downtime) \
+        .withColumn("calculated_at", F.lit(_now()).cast("timestamp_ntz"))
     current = spark.read.parquet(current_path) if current_path else spark.createDataFrame([], fresh.schema)
-    state = upsert(current, fresh, ["mine_id", "date_id"], ["tons_mined"])
+    refreshed = ([c for c in fresh.columns if c not in ("mine_id", "date_id")] if full_refresh else ["tons_mined"])
+    state = upsert(current, fresh, ["mine_id", "date_id"], refreshed)
     path = new_path or run_dir(spark, "daily_kpi")
     state.write.mode("overwrite").parquet(path)
     return shape(spark.read.parquet(path).where(F.col("date_id") == day), KPI_COLUMNS)

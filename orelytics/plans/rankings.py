@@ -226,10 +226,15 @@ WHERE position <= 3
 
 
 def daily_dashboard(spark: SparkSession, base_dir: str, mine: int = 1, date_from: int = 20240101,
-                    date_to: int = 20240131) -> DataFrame:
+                    date_to: int = 20240131, rank_by: str = "date") -> DataFrame:
     """One mine's daily tons with change, 7-row mean, running total, rank and
     tertile by date, the month's median and distance from it, and a trend
-    (change under 5% stable, else up or down; no change reads down)."""
+    (change under 5% stable, else up or down; no change reads down).
+
+    The original report ranks days by date; ``rank_by="tons"`` ranks them by
+    tons, highest first (ties share a rank; tertiles break ties by date)."""
+    if rank_by not in ("date", "tons"):
+        raise ValueError(f"rank_by must be 'date' or 'tons', not {rank_by!r}")
     wh = Warehouse(spark, base_dir)
     daily = _mine_daily(wh, mine, date_from, date_to, "tons_mined", "tons")
     median = daily.agg(F.percentile(F.col("tons").cast("double"), 0.5)).scalar()
@@ -241,7 +246,8 @@ def daily_dashboard(spark: SparkSession, base_dir: str, mine: int = 1, date_from
         "date_id", "tons", prev.alias("prev_tons"), round_half_double(change, 1).alias("pct_change"),
         F.avg("tons").over(rows_frame(w, 7)).cast("double").alias("avg7"),
         F.sum("tons").over(w.rowsBetween(W.unboundedPreceding, W.currentRow)).alias("running"),
-        F.rank().over(w).alias("day_rank"), F.ntile(3).over(w).alias("tertile"),
+        F.rank().over(w if rank_by == "date" else W.orderBy(F.col("tons").desc())).alias("day_rank"),
+        F.ntile(3).over(w if rank_by == "date" else W.orderBy(F.col("tons").desc(), "date_id")).alias("tertile"),
         median.alias("median"),
         round_half_double(ratio((F.col("tons").cast("double") - median) * 100, median), 1).alias("pct_from_median"),
         F.when(F.abs(change) < 5, "stable").when(change > 0, "up").otherwise("down").alias("trend"))

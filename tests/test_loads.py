@@ -76,3 +76,33 @@ def test_clustered_layout_prunes(spark, sf001, scratch_dir):
     ld.production_by_date(spark, sf001, target_dir=path)
     plan = plan_text(spark.read.parquet(path).where("date_id = 20240315"))
     assert "PartitionFilters: [isnotnull(date_id" in plan and "(date_id#" in plan
+
+
+def test_kpi_per_mine_downtime_counts_own_machines(spark, sf001):
+    got = {r["mine_id"]: r["downtime_hours"]
+           for r in ld.daily_kpi_rows(spark, sf001, 20240315, per_mine_downtime=True).collect()}
+    _, want = duck_rows(sf001, """
+        SELECT m.mine_id, sum(d.duration_min) / 60.0 FROM dim_mine m
+        LEFT JOIN dim_equipment e ON e.mine_id = m.mine_id
+        LEFT JOIN fact_downtime d ON d.equipment_id = e.equipment_id AND d.date_id = 20240315
+        GROUP BY 1""")
+    assert set(got) == {m for m, _ in want}
+    for mine, hours in want:
+        assert (got[mine] is None and hours is None) or abs(got[mine] - float(hours)) < 1e-9
+
+
+def test_kpi_full_refresh_replaces_every_measure(spark, sf001, scratch_dir):
+    from pyspark.sql import functions as F
+    ld.load_daily_kpi(spark, sf001, new_path=f"{scratch_dir}/k1")
+    stale = spark.read.parquet(f"{scratch_dir}/k1").withColumn("quality_score", F.lit(-1.0)) \
+        .withColumn("tons_mined", F.lit(0).cast("decimal(22,2)"))
+    stale.write.parquet(f"{scratch_dir}/stale")
+    partial = ld.load_daily_kpi(spark, sf001, current_path=f"{scratch_dir}/stale", new_path=f"{scratch_dir}/k2")
+    full = ld.load_daily_kpi(spark, sf001, current_path=f"{scratch_dir}/stale", new_path=f"{scratch_dir}/k3",
+                             full_refresh=True)
+    fresh = {r["mine_id"]: r for r in spark.read.parquet(f"{scratch_dir}/k1").collect()}
+    for r in partial.collect():
+        assert r["quality_score"] == -1.0 and r["tons_mined"] == fresh[r["mine_id"]]["tons_mined"]
+    for r in full.collect():
+        assert r["quality_score"] == fresh[r["mine_id"]]["quality_score"]
+        assert r["tons_mined"] == fresh[r["mine_id"]]["tons_mined"]

@@ -30,3 +30,17 @@ def test_progress_summary(spark, sf001):
     best = max(rows, key=lambda x: x["tons"])
     first_best = min((x for x in rows if x["tons"] == best["tons"]), key=lambda x: x["day"])
     assert s["best_day"] == (first_best["day"] if best["tons"] > 0 else None)
+
+
+def test_dashboard_ranked_by_tons(spark, sf001):
+    rows = r.daily_dashboard(spark, sf001, rank_by="tons").collect()
+    tons = sorted((x["tons"] for x in rows), reverse=True)
+    for x in rows:
+        assert x["day_rank"] == 1 + sum(1 for v in tons if v > x["tons"])
+    by_tons = sorted(rows, key=lambda x: (-x["tons"], x["date_id"]))
+    n = len(rows)
+    sizes = [n // 3 + (1 if i < n % 3 else 0) for i in range(3)]
+    expected = [b + 1 for b, size in enumerate(sizes) for _ in range(size)]
+    assert [x["tertile"] for x in by_tons] == expected
+    with pytest.raises(ValueError):
+        r.daily_dashboard(spark, sf001, rank_by="fuel")

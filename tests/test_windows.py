@@ -94,3 +94,11 @@ def test_ntile_formula_matches_ntile(spark, n):
     got = df.select(ntile_of(F.col("pos"), F.lit(n), 4).alias("a"),
                     F.ntile(4).over(W.orderBy("pos")).alias("b")).collect()
     assert all(x["a"] == x["b"] for x in got)
+
+
+def test_rank_share_orders_nulls_first(spark, readings):
+    got = rank_share(readings, ["k"], ["v"])
+    want = readings.withColumn("pct_rank", F.percent_rank().over(W.partitionBy("k").orderBy("v")))
+    g, e = _by_id(got, ["pct_rank"]), _by_id(want, ["pct_rank"])
+    assert g.keys() == e.keys()
+    assert all(_close(g[i][0], e[i][0]) for i in e)
