@@ -20,7 +20,7 @@ from orelytics.functions import round_half, shape
 from orelytics.functions.dates import as_date
 from orelytics.operators.changes import delete_where, is_true, upsert
 from orelytics.plans.production import shift_name
-from orelytics.session import run_dir
+from orelytics.session import ensure_checkpoint_dir, run_dir
 from orelytics.sources.calendar import date_spine
 from orelytics.sources.sinks import write_clustered
 from orelytics.sources.tables import Warehouse
@@ -138,7 +138,8 @@ def load_daily_production(spark: SparkSession, base_dir: str, day: int = 2024031
         raise ValueError(f"no staged production rows for {day}")
     target = target_dir or run_dir(spark, "fact_production_by_date")
     checked = daily_production_checks(wh, staged)
-    work = checked.checkpoint() if spark.sparkContext.getCheckpointDir() else checked
+    ensure_checkpoint_dir(spark)
+    work = checked.checkpoint()
     (work.where(F.col("status") != "loaded")
      .select(*[c.split()[0] for c in PRODUCTION_COLUMNS.split(", ")], "status", "reject_reason",
              F.lit(_now()).cast("timestamp_ntz").alias("rejected_at"))

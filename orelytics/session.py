@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import PySparkNotImplementedError
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -40,6 +41,16 @@ def build_session(master: str | None = None, app_name: str = "orelytics",
     return builder.getOrCreate()
 
 
+def _context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the SparkContext; a Spark Connect client
+    has no context, and the server's ``spark.checkpoint.dir`` applies."""
+    try:
+        context = spark.sparkContext
+    except PySparkNotImplementedError:
+        return None
+    return context.getCheckpointDir()
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
@@ -49,7 +60,7 @@ def shared_dir(spark: SparkSession) -> str:
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        base = spark.sparkContext.getCheckpointDir()
+        base = _context_checkpoint_dir(spark)
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/")
@@ -61,10 +72,14 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` usable; keep a folder that is already set."""
-    current = spark.sparkContext.getCheckpointDir()
+    """Make ``DataFrame.checkpoint()`` usable; keep a folder that is already
+    set, else use ``spark.checkpoint.dir`` or a folder under :func:`shared_dir`."""
+    current = _context_checkpoint_dir(spark)
     if current:
         return current
-    folder = f"{shared_dir(spark)}/orelytics/checkpoints"
-    spark.sparkContext.setCheckpointDir(folder)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or f"{shared_dir(spark)}/orelytics/checkpoints"
+    try:
+        spark.sparkContext.setCheckpointDir(folder)
+    except PySparkNotImplementedError:
+        return folder  # a Spark Connect client: the server's checkpoint setting applies
     return folder
