@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from orelytics.functions import dec_mean, ratio, round_half, shape
+from orelytics.functions import dec_mean, ratio, round_half, round_half_double, shape
 from orelytics.functions.bands import band
-from orelytics.functions.dates import DAY_NAME_PATTERN, MONTH_NAME_PATTERN, date_of
+from orelytics.functions.dates import DAY_NAME_PATTERN, MONTH_NAME_PATTERN, date_of, whole_years
 from orelytics.sources.tables import Warehouse
 
 SHIFT_NAMES = {1: "morning", 2: "day", 3: "night"}
@@ -416,3 +416,55 @@ FROM (SELECT production_id, equipment_id, tons_mined, operating_hours,
       FROM fact_production WHERE date_id = 20250115)
 ORDER BY rate DESC NULLS FIRST, production_id LIMIT 10
 """
+
+
+# Tenure bands in whole years since hire at the production date; production
+# dated before the hire date is its own band.
+TENURE_BANDS = [(lambda y: y < 1, "under 1 year"), (lambda y: y < 3, "1-3 years"), (lambda y: y < 10, "3-10 years")]
+
+
+def tenure_productivity(spark: SparkSession, base_dir: str, date_from: int = 20240101,
+                        date_to: int = 20241231) -> DataFrame:
+    """Productivity by operator experience: each production row is put in a
+    tenure band by the operator's whole years since hire on the row's date,
+    and per band come the operators (an operator crossing an anniversary
+    counts in both bands), shifts, tons, hours, tons per hour and tons per
+    shift (2 decimals). Rows without a known operator are left out.
+
+    Production is first reduced to operator-days, so the join to operators
+    sees one row per operator and day.
+    """
+    wh = Warehouse(spark, base_dir)
+    days = (wh.facts_in_range("fact_production", date_from, date_to).where(F.col("operator_id").isNotNull())
+            .groupBy("operator_id", "date_id")
+            .agg(F.count(F.lit(1)).alias("shifts"), F.sum("tons_mined").alias("tons"),
+                 F.sum("operating_hours").alias("hours")))
+    j = days.join(wh.dim_operator.select("operator_id", "hire_date"), "operator_id")
+    day = date_of("date_id")
+    tenure = F.when(day < F.col("hire_date"), F.lit("before hire")).otherwise(
+        band(whole_years("hire_date", day), TENURE_BANDS, "10+ years"))
+    out = (j.withColumn("tenure_band", tenure).groupBy("tenure_band")
+           .agg(F.count_distinct("operator_id").alias("operators"), F.sum("shifts").alias("shifts"),
+                F.sum("tons").alias("tons"), F.sum("hours").alias("hours"))
+           .withColumn("tons_per_hour", round_half_double(ratio("tons", "hours"), 2))
+           .withColumn("tons_per_shift", round_half_double(ratio("tons", "shifts"), 2)))
+    return shape(out, "tenure_band string, operators bigint, shifts bigint, tons decimal(22,2), "
+                      "hours decimal(22,2), tons_per_hour double, tons_per_shift double")
+
+
+TENURE_PRODUCTIVITY_SQL = """
+WITH r AS (SELECT p.operator_id, p.tons_mined, p.operating_hours, o.hire_date,
+                  strptime(p.date_id::VARCHAR, '%Y%m%d')::DATE AS d
+           FROM fact_production p JOIN dim_operator o ON o.operator_id = p.operator_id
+           WHERE p.date_id BETWEEN 20240101 AND 20241231),
+b AS (SELECT *, CASE WHEN d < hire_date THEN 'before hire'
+                     WHEN date_part('year', age(d, hire_date)) < 1 THEN 'under 1 year'
+                     WHEN date_part('year', age(d, hire_date)) < 3 THEN '1-3 years'
+                     WHEN date_part('year', age(d, hire_date)) < 10 THEN '3-10 years' ELSE '10+ years' END AS tenure_band
+      FROM r)
+SELECT tenure_band, count(DISTINCT operator_id) AS operators, count(*) AS shifts, sum(tons_mined) AS tons,
+       sum(operating_hours) AS hours,
+       round((sum(tons_mined) / nullif(sum(operating_hours), 0))::DECIMAL(38,12), 2)::DOUBLE AS tons_per_hour,
+       round((sum(tons_mined) / count(*))::DECIMAL(38,12), 2)::DOUBLE AS tons_per_shift
+FROM b GROUP BY 1
+"""

@@ -5,6 +5,7 @@ from tests.oracle import assert_same_rows
 
 CASES = [
     (p.equipment_kpi, p.EQUIPMENT_KPI_SQL),
+    (p.tenure_productivity, p.TENURE_PRODUCTIVITY_SQL),
     (p.operator_kpi, p.OPERATOR_KPI_SQL),
     (p.daily_production_view, p.DAILY_PRODUCTION_VIEW_SQL),
     (p.shift_totals, p.SHIFT_TOTALS_SQL),
