@@ -49,8 +49,9 @@ def with_position(df: DataFrame, order: Sequence[Column | str], name: str = "pos
     The sorted, numbered rows are checkpointed to the session's checkpoint
     folder, so the numbering cannot change between its two uses (partition
     sizes and the rows themselves) when a task is rerun. Offsets hold one row
-    per partition of the sort and are broadcast. ``count_name`` adds the total
-    row count as a column as well.
+    per partition of the sort and are broadcast, so the rows keep their sorted
+    order and read back in position order without a second sort.
+    ``count_name`` adds the total row count as a column as well.
     """
     ensure_checkpoint_dir(df.sparkSession)
     numbered = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)

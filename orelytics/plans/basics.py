@@ -445,7 +445,7 @@ def sort_multi_key(spark: SparkSession, base_dir: str) -> DataFrame:
     wh = Warehouse(spark, base_dir)
     order = [F.col("type_name").asc_nulls_last(), F.col("year_manufactured").desc_nulls_first(),
              F.col("equipment_name").asc(), F.col("equipment_id").asc()]
-    out = with_position(wh.dim_equipment, order).orderBy("position")
+    out = with_position(wh.dim_equipment, order)
     return shape(out, "position int, equipment_id bigint, type_name string, year_manufactured int")
 
 

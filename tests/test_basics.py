@@ -21,3 +21,9 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     plan = plan_text(b.scan_table(spark, sf001))
     assert "PushedFilters: [IsNotNull(date_id), EqualTo(date_id,20240315)]" in plan
     assert "ReadSchema: struct<date_id:int,equipment_id:bigint,tons_mined:decimal(12,2)>" in plan
+
+
+def test_sorted_rows_read_back_in_position_order(spark, sf001):
+    for fn in (b.sort_multi_key, b.sort_by_expression):
+        positions = [r["position"] for r in fn(spark, sf001).collect()]
+        assert positions == list(range(1, len(positions) + 1))
