@@ -272,9 +272,9 @@ KPI_COLUMNS = ("mine_id int, date_id int, tons_mined decimal(22,2), oee_percent
 
 def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int, per_mine_downtime: bool = False) -> DataFrame:
     """One KPI row per mine for a day: tons, ``100 * hours / 8`` (uncapped),
-    downtime hours of every stoppage that day (not split by mine, as the
-    original job does; ``per_mine_downtime`` counts only stoppages of the
-    mine's own machines), mean Fe. A mine whose arithmetic fails is kept with
+    downtime hours of every stoppage that day (by default not split by mine;
+    ``per_mine_downtime`` counts only stoppages of the mine's own machines),
+    mean Fe. A mine whose arithmetic fails is kept with
     status ERROR and a detail."""
     wh = Warehouse(spark, base_dir)
     prod = (wh.fact_production.where(F.col("date_id") == day).groupBy("mine_id")
@@ -304,7 +304,7 @@ def load_daily_kpi(spark: SparkSession, base_dir: str, day: int = 20240315, curr
                    new_path: str | None = None, full_refresh: bool = False,
                    per_mine_downtime: bool = False) -> DataFrame:
     """Upsert one day's KPI rows into the KPI table on (mine, date): an
-    existing key gets only its tons refreshed (as the original job does; with
+    existing key gets only its tons refreshed (by default; with
     ``full_refresh`` every KPI column and the status are refreshed), a new key
     is inserted whole. Reads the table at ``current_path`` (none means an
     empty table), writes the new state to ``new_path`` and returns that day's

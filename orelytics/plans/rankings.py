@@ -231,7 +231,7 @@ def daily_dashboard(spark: SparkSession, base_dir: str, mine: int = 1, date_from
     tertile by date, the month's median and distance from it, and a trend
     (change under 5% stable, else up or down; no change reads down).
 
-    The original report ranks days by date; ``rank_by="tons"`` ranks them by
+    By default days are ranked by date; ``rank_by="tons"`` ranks them by
     tons, highest first (ties share a rank; tertiles break ties by date)."""
     if rank_by not in ("date", "tons"):
         raise ValueError(f"rank_by must be 'date' or 'tons', not {rank_by!r}")
