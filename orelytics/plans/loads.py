@@ -129,9 +129,11 @@ def daily_production_checks(wh: Warehouse, staged: DataFrame) -> DataFrame:
 def load_daily_production(spark: SparkSession, base_dir: str, day: int = 20240315,
                           target_dir: str | None = None) -> DataFrame:
     """Validate one day's staged production rows, write rejects with their
-    reason to the reject table, then replace that day's partition of the
-    date-partitioned production table at ``target_dir`` with the loaded rows
-    only (an all-rejected day ends up empty). Fails when nothing is staged."""
+    reason to that day's partition of the reject table (``<target>_rejected``),
+    then replace that day's partition of the date-partitioned production
+    table at ``target_dir`` with the loaded rows only (an all-rejected day ends
+    up empty). Both writes replace the day, so rerunning a day after a failure
+    leaves one copy of each row. Fails when nothing is staged."""
     wh = Warehouse(spark, base_dir)
     staged = wh.fact_production.where(F.col("date_id") == day)
     if staged.isEmpty():
@@ -141,9 +143,9 @@ def load_daily_production(spark: SparkSession, base_dir: str, day: int = 2024031
     ensure_checkpoint_dir(spark)
     work = checked.checkpoint()
     (work.where(F.col("status") != "loaded")
-     .select(*[c.split()[0] for c in PRODUCTION_COLUMNS.split(", ")], "status", "reject_reason",
-             F.lit(_now()).cast("timestamp_ntz").alias("rejected_at"))
-     .write.mode("append").parquet(f"{target}_rejected"))
+     .select(*[c.split()[0] for c in PRODUCTION_COLUMNS.split(", ") if not c.startswith("date_id ")],
+             "status", "reject_reason", F.lit(_now()).cast("timestamp_ntz").alias("rejected_at"))
+     .write.mode("overwrite").parquet(f"{target}_rejected/date_id={day}"))
     loaded = shape(work.where(F.col("status") == "loaded"), PRODUCTION_COLUMNS).drop("date_id")
     loaded.write.mode("overwrite").parquet(f"{target}/date_id={day}")
     out = work.select("production_id", "equipment_id", "operator_id", "tons_mined", "status", "reject_reason")

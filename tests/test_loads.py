@@ -106,3 +106,14 @@ def test_kpi_full_refresh_replaces_every_measure(spark, sf001, scratch_dir):
     for r in full.collect():
         assert r["quality_score"] == fresh[r["mine_id"]]["quality_score"]
         assert r["tons_mined"] == fresh[r["mine_id"]]["tons_mined"]
+
+
+def test_daily_production_rerun_keeps_one_copy(spark, sf001, scratch_dir):
+    target = f"{scratch_dir}/prod"
+    first = ld.load_daily_production(spark, sf001, day=20250305, target_dir=target).collect()
+    ld.load_daily_production(spark, sf001, day=20250305, target_dir=target).collect()
+    rejected = spark.read.parquet(f"{target}_rejected")
+    loaded = spark.read.parquet(target)
+    assert rejected.count() == sum(1 for r in first if r["status"] != "loaded") > 0
+    assert [r["date_id"] for r in rejected.select("date_id").distinct().collect()] == [20250305]
+    assert loaded.count() == sum(1 for r in first if r["status"] == "loaded")
