@@ -160,6 +160,27 @@ def daily_load_counts(result: DataFrame) -> DataFrame:
                       F.count_if(F.col("status") == "loaded").alias("loaded"))
 
 
+def load_daily_production_counts(spark: SparkSession, base_dir: str, day: int = 20240315,
+                                 target_dir: str | None = None) -> DataFrame:
+    """Run the daily production load for ``day`` and report its validated,
+    rejected (rejected or blocked) and loaded row counts."""
+    return daily_load_counts(load_daily_production(spark, base_dir, day, target_dir))
+
+
+LOAD_DAILY_PRODUCTION_COUNTS_SQL = """
+WITH s AS (SELECT p.*, e.equipment_id IS NOT NULL AS eq, o.operator_id IS NOT NULL AS op FROM fact_production p
+           LEFT JOIN (SELECT DISTINCT equipment_id FROM dim_equipment) e ON e.equipment_id = p.equipment_id
+           LEFT JOIN (SELECT DISTINCT operator_id FROM dim_operator) o ON o.operator_id = p.operator_id
+           WHERE p.date_id = 20240315),
+r AS (SELECT *, (tons_mined < 0) IS TRUE OR NOT eq OR NOT op AS bad FROM s),
+b AS (SELECT DISTINCT equipment_id FROM r WHERE bad)
+SELECT count(*) AS validated,
+       count(*) FILTER (WHERE bad OR equipment_id IN (SELECT equipment_id FROM b)) AS rejected,
+       count(*) FILTER (WHERE NOT bad AND equipment_id NOT IN (SELECT equipment_id FROM b)) AS loaded
+FROM r
+"""
+
+
 # --------------------------------------------------------------------------
 # Summaries appended to report tables
 # --------------------------------------------------------------------------

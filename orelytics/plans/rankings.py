@@ -299,6 +299,25 @@ def daily_progress_summary(progress: DataFrame) -> DataFrame:
                         F.when(F.max("tons") > 0, best).alias("best_day"))
 
 
+def daily_progress_totals(spark: SparkSession, base_dir: str, date_from="2025-01-01",
+                          date_to="2025-01-14") -> DataFrame:
+    """The closing lines of the daily progress report: period total, mean per
+    calendar day (idle days count as 0) and the first best day."""
+    return shape(daily_progress_summary(daily_progress(spark, base_dir, date_from, date_to)),
+                 "total decimal(32,2), mean_per_day double, best_day date")
+
+
+DAILY_PROGRESS_TOTALS_SQL = """
+WITH s AS (SELECT d::DATE AS day FROM generate_series(DATE '2025-01-01', DATE '2025-01-14', INTERVAL 1 DAY) g(d)),
+p AS (SELECT strptime(date_id::VARCHAR, '%Y%m%d')::DATE AS day, sum(tons_mined) AS tons FROM fact_production
+      WHERE date_id BETWEEN 20250101 AND 20250114 GROUP BY 1),
+f AS (SELECT s.day, coalesce(p.tons, 0) AS tons FROM s LEFT JOIN p ON p.day = s.day)
+SELECT sum(tons) AS total, avg(tons)::DOUBLE AS mean_per_day,
+       CASE WHEN max(tons) > 0 THEN arg_min(day, (-tons, day)) END AS best_day
+FROM f
+"""
+
+
 DAILY_PROGRESS_SQL = """
 WITH s AS (SELECT d::DATE AS day FROM generate_series(DATE '2025-01-01', DATE '2025-01-14', INTERVAL 1 DAY) g(d)),
 p AS (SELECT strptime(date_id::VARCHAR, '%Y%m%d')::DATE AS day, sum(tons_mined) AS tons FROM fact_production

@@ -117,3 +117,11 @@ def test_daily_production_rerun_keeps_one_copy(spark, sf001, scratch_dir):
     assert rejected.count() == sum(1 for r in first if r["status"] != "loaded") > 0
     assert [r["date_id"] for r in rejected.select("date_id").distinct().collect()] == [20250305]
     assert loaded.count() == sum(1 for r in first if r["status"] == "loaded")
+
+
+@pytest.mark.parametrize("day", [20240315, 20250305])
+def test_daily_load_counts_match_rules(spark, sf001, scratch_dir, day):
+    got = ld.load_daily_production_counts(spark, sf001, day=day, target_dir=f"{scratch_dir}/p{day}").collect()[0]
+    _, want = duck_rows(sf001, ld.LOAD_DAILY_PRODUCTION_COUNTS_SQL.replace("20240315", str(day)))
+    assert tuple(got) == tuple(want[0])
+    assert got["validated"] == got["rejected"] + got["loaded"]

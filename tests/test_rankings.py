@@ -14,6 +14,7 @@ CASES = [
     (r.best_days_per_machine, r.BEST_DAYS_PER_MACHINE_SQL),
     (r.daily_dashboard, r.DAILY_DASHBOARD_SQL),
     (r.daily_progress, r.DAILY_PROGRESS_SQL),
+    (r.daily_progress_totals, r.DAILY_PROGRESS_TOTALS_SQL),
 ]
 
 
