@@ -223,6 +223,11 @@ def lab_import_counts(processed: DataFrame) -> DataFrame:
                          F.count_if(F.col("status") == "ERROR").alias("errors"))
 
 
+def lab_import_report(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run the lab import and report its total, valid and error counts."""
+    return shape(lab_import_counts(lab_import(spark, base_dir, target_dir)), "total bigint, valid bigint, errors bigint")
+
+
 LAB_IMPORT_SQL = r"""
 WITH r AS (SELECT s.*, m.mine_name AS known FROM staging_lab_results s LEFT JOIN dim_mine m ON m.mine_name = s.mine_name
            WHERE s.status = 'NEW'),
@@ -275,3 +280,7 @@ SELECT '{t}' AS table_name, (date_id // 100)::INT AS month, count(*) AS rows,
 FROM (SELECT date_id, date_diff('day', strptime(date_id::VARCHAR, '%Y%m%d')::DATE, loaded_at::DATE) AS d FROM {t}
       WHERE date_id BETWEEN 20240101 AND 20250331)
 GROUP BY 1, 2""" for t in LOADED_FACTS)
+
+
+LAB_IMPORT_REPORT_SQL = ("SELECT count(*) AS total, count(*) FILTER (WHERE error_msg IS NULL) AS valid, "
+                         "count(*) FILTER (WHERE error_msg IS NOT NULL) AS errors FROM (" + LAB_IMPORT_SQL + ")")

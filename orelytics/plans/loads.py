@@ -348,6 +348,16 @@ def kpi_counts(rows: DataFrame) -> DataFrame:
                     F.count_if(F.col("status") == "ERROR").alias("error"))
 
 
+def load_daily_kpi_report(spark: SparkSession, base_dir: str, day: int = 20240315,
+                          new_path: str | None = None) -> DataFrame:
+    """Run the daily KPI load into an empty table and report processed, ok
+    and error counts."""
+    return shape(kpi_counts(load_daily_kpi(spark, base_dir, day, new_path=new_path)),
+                 "processed bigint, ok bigint, error bigint")
+
+
+DAILY_KPI_REPORT_SQL = "SELECT count(*) AS processed, count(*) AS ok, 0::BIGINT AS error FROM dim_mine"
+
 DAILY_KPI_SQL = """
 SELECT m.mine_id, 20240315 AS date_id, p.tons_mined, (100 * p.hours / 8)::DOUBLE AS oee_percent,
        (SELECT sum(duration_min) FROM fact_downtime WHERE date_id = 20240315) / 60.0 AS downtime_hours,

@@ -10,6 +10,7 @@ CASES = [
     (a.mine_shaft_dependency, a.MINE_SHAFT_DEPENDENCY_SQL),
     (a.lab_import, a.LAB_IMPORT_SQL),
     (a.load_latency, a.LOAD_LATENCY_SQL),
+    (a.lab_import_report, a.LAB_IMPORT_REPORT_SQL),
 ]
 
 

@@ -10,6 +10,7 @@ CASES = [
     (ld.tolerant_downtime_load, ld.TOLERANT_DOWNTIME_LOAD_SQL),
     (ld.checked_view_write, ld.CHECKED_VIEW_WRITE_SQL),
     (ld.load_daily_kpi, ld.DAILY_KPI_SQL),
+    (ld.load_daily_kpi_report, ld.DAILY_KPI_REPORT_SQL),
     (ld.delete_day, ld.DELETE_DAY_SQL),
     (ld.production_by_date, ld.PRODUCTION_BY_DATE_SQL),
 ]
