@@ -269,6 +269,18 @@ LEFT JOIN dim_downtime_reason r ON r.reason_id = d.reason_id
 """
 
 
+def tolerant_downtime_report(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Run the error-tolerant downtime load and report loaded and error counts."""
+    result = tolerant_downtime_load(spark, base_dir, target_dir)
+    return shape(result.agg(F.count_if(F.col("status") == "loaded").alias("loaded"),
+                            F.count_if(F.col("status") == "error").alias("errors")), "loaded bigint, errors bigint")
+
+
+TOLERANT_DOWNTIME_REPORT_SQL = ("SELECT count(*) FILTER (WHERE status = 'loaded') AS loaded, "
+                                "count(*) FILTER (WHERE status = 'error') AS errors FROM ("
+                                + TOLERANT_DOWNTIME_LOAD_SQL + ")")
+
+
 def checked_view_write(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Write stoppages through an unplanned-only view: rows whose condition
     is false or NULL are refused (logged with a reason), the rest appended."""

@@ -8,6 +8,7 @@ CASES = [
     (ld.shift_summary, ld.SHIFT_SUMMARY_SQL),
     (ld.load_shift_summary, ld.SHIFT_SUMMARY_SQL),
     (ld.tolerant_downtime_load, ld.TOLERANT_DOWNTIME_LOAD_SQL),
+    (ld.tolerant_downtime_report, ld.TOLERANT_DOWNTIME_REPORT_SQL),
     (ld.checked_view_write, ld.CHECKED_VIEW_WRITE_SQL),
     (ld.load_daily_kpi, ld.DAILY_KPI_SQL),
     (ld.load_daily_kpi_report, ld.DAILY_KPI_REPORT_SQL),
