@@ -248,7 +248,10 @@ def tolerant_downtime_load(spark: SparkSession, base_dir: str, target_dir: str |
                   wh.dim_downtime_reason, "reason_id", "_rs")
     reason = (F.when(F.col("_eq").isNull(), "unknown equipment").when(F.col("_rs").isNull(), "unknown reason")
               .when(F.col("duration_min").isNull(), "missing duration"))
-    checked = rows.withColumn("error_reason", reason).drop("_eq", "_rs")
+    # One checked snapshot feeds both writes and the result, even if new
+    # files land in the source while the job runs.
+    ensure_checkpoint_dir(spark)
+    checked = rows.withColumn("error_reason", reason).drop("_eq", "_rs").checkpoint()
     path = target_dir or run_dir(spark, "downtime_load")
     checked.where(F.col("error_reason").isNull()).drop("error_reason").write.mode("append").parquet(f"{path}/fact_downtime")
     (checked.where(F.col("error_reason").isNotNull())
@@ -286,7 +289,8 @@ def checked_view_write(spark: SparkSession, base_dir: str, target_dir: str | Non
     is false or NULL are refused (logged with a reason), the rest appended."""
     wh = Warehouse(spark, base_dir)
     accepted = is_true(F.col("is_planned") == F.lit(False))
-    rows = wh.fact_downtime.withColumn("accepted", accepted)
+    ensure_checkpoint_dir(spark)
+    rows = wh.fact_downtime.withColumn("accepted", accepted).checkpoint()
     path = target_dir or run_dir(spark, "unplanned_downtime")
     rows.where("accepted").drop("accepted").write.mode("append").parquet(f"{path}/unplanned")
     (rows.where(~F.col("accepted")).select("downtime_id", F.lit("view condition is_planned = false not met")
