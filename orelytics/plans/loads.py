@@ -59,7 +59,9 @@ def load_all_or_nothing(spark: SparkSession, base_dir: str, day: int = 20240315,
     row passes validation; otherwise (or on a dry run) append nothing.
     Returns batch rows, violating rows and appended rows."""
     wh = Warehouse(spark, base_dir)
-    batch = wh.fact_production.where(F.col("date_id") == day)
+    # The batch is pinned first, so the rows appended are the rows validated.
+    ensure_checkpoint_dir(spark)
+    batch = wh.fact_production.where(F.col("date_id") == day).checkpoint()
     counts = batch_violation(wh, batch).agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).first()
     appended = 0
     if counts["bad"] == 0 and not dry_run and counts["n"] > 0:
@@ -76,17 +78,19 @@ def load_until_failure(spark: SparkSession, base_dir: str, day: int = 20240315,
     aggregate per batch."""
     wh = Warehouse(spark, base_dir)
     target = target_dir or run_dir(spark, "ordered_load")
-    prod = wh.fact_production.where(F.col("date_id") == day)
+    # Each batch is pinned before its check, so the rows appended are the rows validated.
+    ensure_checkpoint_dir(spark)
+    prod = wh.fact_production.where(F.col("date_id") == day).checkpoint()
     checks = []
     p = _known(prod, wh.dim_equipment, "equipment_id", "_eq")
     checks.append(("production", prod, p.agg(F.count(F.lit(1)).alias("n"), F.count_if(
         is_true(F.col("tons_mined") < 0) | F.col("_eq").isNull()).alias("bad"))))
-    samples = wh.fact_ore_quality.where(F.col("date_id") == day)
+    samples = wh.fact_ore_quality.where(F.col("date_id") == day).checkpoint()
     fe = F.col("fe_content")
     s = _known(samples, wh.dim_mine, "mine_id", "_mine")
     checks.append(("samples", samples, s.agg(F.count(F.lit(1)).alias("n"), F.count_if(
         is_true(fe.isNotNull() & ((fe < 0) | (fe > 100))) | F.col("_mine").isNull()).alias("bad"))))
-    readings = wh.fact_telemetry.where(F.col("date_id") == day)
+    readings = wh.fact_telemetry.where(F.col("date_id") == day).checkpoint()
     t = _known(readings, wh.dim_sensor, "sensor_id", "_sensor")
     checks.append(("telemetry", readings, t.agg(F.count(F.lit(1)).alias("n"),
                                                 F.count_if(F.col("_sensor").isNull()).alias("bad"))))
