@@ -19,10 +19,12 @@ def write_clustered(df: DataFrame, path: str, partition_by: list[str], sort_by:
     """Write ``df`` partitioned by ``partition_by`` and sorted by
     ``sort_by`` inside each file.
 
-    Rows are shuffled on the partition columns first, so each task writes
-    few partition folders; adaptive execution splits an oversized partition.
+    Rows are rebalanced on the partition columns first (the ``rebalance``
+    hint), so each task writes few partition folders while adaptive
+    execution splits an oversized partition value over several tasks (one
+    sorted file each) and merges small ones.
     """
-    (df.repartition(*[F.col(c) for c in partition_by])
+    (df.hint("rebalance", *partition_by)
      .sortWithinPartitions(*partition_by, *sort_by)
      .write.mode(mode).partitionBy(*partition_by).parquet(path))
 
