@@ -88,6 +88,12 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 25, id_col: str = "d
         F.coalesce(F.col("_left.n_lines") - F.col("_left.n_kept"), F.lit(0)).alias("n_removed_lines"))
 
 
+def documents_left(docs: DataFrame) -> DataFrame:
+    """The documents with repeated runs deleted, without those of which nothing is left."""
+    found = remove_repeated_lines(docs).where("n_removed_lines = 0 or n_removed_lines < n_lines")
+    return found.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+
+
 def document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without later copies of repeated line runs."""
     return remove_repeated_lines(read_table(spark, base_dir, "documents").select("doc_id", "text"))

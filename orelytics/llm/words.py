@@ -18,8 +18,10 @@ WORD_BASE = 0xD1B54A32D192ED03
 # Texts are hashed together until their bytes pass this bound.
 CHUNK_BYTES = 1 << 18
 
-_SEPARATOR = np.zeros(256, dtype=bool)
-_SEPARATOR[[32, 9, 10, 11, 12, 13]] = True
+BLANKS = np.zeros(256, dtype=bool)
+BLANKS[[32, 9, 10, 11, 12, 13]] = True
+# Blanks, other control characters, and ASCII punctuation but the apostrophe.
+PUNCTUATION = np.array([byte < 48 and byte != 39 or 58 <= byte < 65 or 91 <= byte < 97 or 123 <= byte < 128 for byte in range(256)])
 _powers: dict[int, np.ndarray] = {}
 
 
@@ -66,11 +68,11 @@ def chunks(texts: list[bytes]) -> Iterator[tuple[int, int]]:
         yield first, len(texts)
 
 
-def word_spans(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: list[bytes], separators: np.ndarray = BLANKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Bytes of the joined texts, start and end of each word in them, and how
     many words each text has."""
     data = np.frombuffer(b"\n".join([b"", *texts, b""]), dtype=np.uint8)
-    edges = np.flatnonzero(np.diff(_SEPARATOR[data].view(np.int8)))
+    edges = np.flatnonzero(np.diff(separators[data].view(np.int8)))
     starts, ends = edges[0::2] + 1, edges[1::2] + 1
     lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts)) + 1
     upto = np.searchsorted(starts, np.cumsum(lengths) + 1)
