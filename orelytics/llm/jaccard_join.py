@@ -209,7 +209,10 @@ def candidate_edges(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _dealt(members: DataFrame, *columns: str) -> DataFrame:
-    return members.select(*columns).repartition("work").sortWithinPartitions("work")
+    """Rows with equal ``work`` together, by key: then the first row of a
+    cluster is its smallest key, whichever bucket or block it is seen in, and
+    repeated edges fall together."""
+    return members.select(*columns).repartition("work").sortWithinPartitions("work", "key")
 
 
 def _shared(shingles: list[np.ndarray]) -> np.ndarray:
