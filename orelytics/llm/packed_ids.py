@@ -71,14 +71,25 @@ def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
     return lanes.reshape(-1)[:count]
 
 
+def _byte_letters() -> dict[int, int]:
+    """The letter that byte-level tokenizers write for each byte: itself if it
+    is printable in Latin-1, else the next one from code point 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + place for place, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def _pieces(tokenizer_json: str) -> PieceCache:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return PieceCache(lambda pieces: [found.ids for found in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)])
+    model, letters = Tokenizer.from_str(tokenizer_json).model, _byte_letters()
+
+    def merge(pieces: list[str]) -> list[list[int]]:
+        # Pieces are split already, so they go straight to the tokenizer's model.
+        return [[token.id for token in model.tokenize(piece.encode().decode("latin-1").translate(letters))] for piece in pieces]
+
+    return PieceCache(merge)
 
 
 def _vocabulary_size(tokenizer_json: str) -> int:
