@@ -15,9 +15,9 @@ lookup then tells which characters begin a piece.
 from __future__ import annotations
 
 import unicodedata
-from array import array
 from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 
@@ -158,47 +158,62 @@ def text_chunks(texts: list[str]) -> Iterator[list[str]]:
 
 
 class PieceCache:
-    """Token ids of the pieces seen so far, as packed 32-bit integers.
+    """Token ids of the pieces seen so far, found by a 64-bit hash of the piece.
 
-    ``merge`` gives the ids of each piece of a list. The cache starts anew when
-    it is full, and long pieces are not kept, so its memory is bounded.
+    ``merge`` gives the ids of each piece of a list; it runs once per distinct
+    piece. Everything else is arrays, about 30 bytes a piece, and the cache
+    starts anew when it holds ``limit`` pieces.
     """
 
-    def __init__(self, merge: Callable[[list[str]], list[list[int]]], limit: int = 600_000, longest: int = 48):
-        self.merge, self.limit, self.longest = merge, limit, longest
-        self.known: dict[str, bytes] = {}
-
-    def __call__(self, pieces: list[str]) -> list[bytes]:
-        if len(self.known) + len(pieces) > self.limit:
-            self.known.clear()
-        new = [piece for piece in pieces if piece not in self.known]
-        self.known.update(zip(new, (array("i", ids).tobytes() for ids in self.merge(new))))
-        found = [self.known[piece] for piece in pieces]
-        for piece in new:
-            if len(piece) > self.longest:
-                self.known.pop(piece, None)
-        return found
+    def __init__(self, merge: Callable[[list[str]], list[list[int]]], limit: int = 3_000_000):
+        self.merge, self.limit = merge, limit
+        self._clear()
+
+    def _clear(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)  # ascending
+        self.places = np.zeros((0, 2), dtype=np.int64)  # begin in `ids`, and count
+        self.ids, self.used = np.zeros(1 << 16, dtype=np.int32), 0
+
+    def look_up(self, hashes: np.ndarray, piece_at: Callable[[int], str]) -> np.ndarray:
+        """Where the ids of pieces lie in ``self.ids``, for ascending distinct
+        hashes; ``piece_at(i)`` is the piece with the i-th of them."""
+        if len(self.hashes) + len(hashes) > self.limit:
+            self._clear()
+        at = np.searchsorted(self.hashes, hashes)
+        new = np.ones(len(hashes), dtype=bool)
+        inside = at < len(self.hashes)
+        new[inside] = self.hashes[at[inside]] != hashes[inside]
+        if new.any():
+            merged = self.merge([piece_at(i) for i in np.flatnonzero(new).tolist()])
+            counts = np.fromiter(map(len, merged), dtype=np.int64, count=len(merged))
+            total = int(counts.sum())
+            if self.used + total > len(self.ids):
+                self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + total, dtype=np.int32)])
+            self.ids[self.used:self.used + total] = np.fromiter(chain.from_iterable(merged), dtype=np.int32, count=total)
+            places = np.column_stack([self.used + np.cumsum(counts) - counts, counts])
+            self.used += total
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.places = np.insert(self.places, at[new], places, axis=0)
+            at = np.searchsorted(self.hashes, hashes)
+        return self.places[at]
 
 
 def encode_texts(texts: list[str], pieces: PieceCache) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts in one array, and how many ids each text has.
 
-    Equal pieces of a chunk are found by a 64-bit hash of their characters, so
-    Python handles each distinct piece once; its ids are then copied to every
-    place where it stands.
+    Each distinct piece of a chunk is looked up once; its ids are then copied
+    to every place where it stands.
     """
     all_ids, all_sizes = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
     for chunk in text_chunks(texts):
         joined, codes, starts, ends, counts = piece_spans(chunk)
-        hashes = stretch_hashes(codes.astype(np.uint64), starts, ends, BYTE_BASE)
-        _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        encoded = pieces([joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
-        lengths = np.fromiter(map(len, encoded), dtype=np.int64, count=len(encoded)) // 4
-        begins = np.cumsum(lengths) - lengths
-        sizes = lengths[which]
+        hashes = stretch_hashes(codes + np.uint64(1), starts, ends, BYTE_BASE)
+        hashes, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        places = pieces.look_up(hashes, lambda i: joined[starts[first[i]]:ends[first[i]]])
+        sizes = places[which, 1]
         upto = np.concatenate([[0], np.cumsum(sizes)])
-        source = np.repeat(begins[which] - upto[:-1], sizes)
+        source = np.repeat(places[which, 0] - upto[:-1], sizes)
         source += np.arange(len(source))
-        all_ids.append(np.frombuffer(b"".join(encoded), dtype=np.int32)[source])
+        all_ids.append(pieces.ids[source])
         all_sizes.append(np.diff(upto[np.concatenate([[0], np.cumsum(counts)])]))
     return np.concatenate(all_ids), np.concatenate(all_sizes)

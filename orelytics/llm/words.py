@@ -81,7 +81,7 @@ def word_spans(texts: list[bytes], separators: np.ndarray = BLANKS) -> tuple[np.
 
 def hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word, the same wherever the word stands."""
-    return mix(stretch_hashes(data.astype(np.uint64), starts, ends, BYTE_BASE))
+    return mix(stretch_hashes(data + np.uint64(1), starts, ends, BYTE_BASE))
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
