@@ -14,10 +14,11 @@ def walk_tree(spark: SparkSession, nodes: DataFrame, node_id: str, parent_id: st
     out and the recursion ends.
 
     Runs as ``WITH RECURSIVE``; each level is one join of the frontier with
-    the node table. Spark stops at ``spark.sql.cteRecursionLevelLimit``
-    levels and ``spark.sql.cteRecursionRowLimit`` rows; raise them for very
-    deep or large trees.
+    the node table. The session's limits on recursion are lifted: a tree ends
+    by itself, however deep or large.
     """
+    for limit in ("Level", "Row"):
+        spark.conf.set(f"spark.sql.cteRecursion{limit}Limit", "-1")
     query = f"""
         WITH RECURSIVE walk (node, lvl, path) AS (
             SELECT {node_id}, 1, CAST({name} AS STRING) FROM {{nodes}} WHERE {parent_id} IS NULL

@@ -6,11 +6,17 @@ its cost is a scan and a shuffle of distinct values, never of raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 
+def _correlation(x: Column, y: Column) -> Column:
+    """Pearson correlation over rows where both are known; NULL if either is constant."""
+    x, y = F.when(y.isNotNull(), x.cast("double")), F.when(x.isNotNull(), y.cast("double"))
+    return F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+
+
 def profile_columns(df: DataFrame, columns: list[str], order_key: str, top: int = 5) -> DataFrame:
     """Per column: non-null distinct count, NULL share, the ``top`` commonest
     values as text (ties to the smaller value) and the Pearson correlation
@@ -20,8 +26,7 @@ def profile_columns(df: DataFrame, columns: list[str], order_key: str, top: int
     unpivot counted per (column, value), NULLs included. The distinct counts,
     NULL shares and top values all read that one counted relation, so its
     shuffle runs once and is reused."""
-    corr = df.agg(*[F.corr(F.col(c).cast("double"), F.col(order_key).cast("double")).alias(f"r_{c}")
-                    for c in columns])
+    corr = df.agg(*[_correlation(F.col(c), F.col(order_key)).alias(f"r_{c}") for c in columns])
     corr = corr.select(F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"r_{c}").alias("order_corr")) for c in columns]))
         .alias("s")).select("s.*")
@@ -51,5 +56,5 @@ def dependency(df: DataFrame, a: str, b: str) -> DataFrame:
     left out."""
     pairs = df.where(F.col(a).isNotNull() & F.col(b).isNotNull()).groupBy(a, b).agg(F.count(F.lit(1)).alias("n"))
     per_a = pairs.groupBy(a).agg(F.count(F.lit(1)).alias("bs"), F.sum("n").alias("rows"))
-    return per_a.agg(F.sum("bs").alias("distinct_pairs"),
+    return per_a.agg(F.coalesce(F.sum("bs"), F.lit(0)).alias("distinct_pairs"),
                      (F.sum(F.when(F.col("bs") == 1, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("dependency"))

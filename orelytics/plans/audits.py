@@ -62,7 +62,7 @@ def warehouse_audit(spark: SparkSession, base_dir: str, date_from: int = 2024010
                    F.count_if((hours == 0) & (tons > 0)).alias("c3")))
     calendar_days = (hi - lo).days + 1
     real_day = F.try_to_date(F.col("date_id").cast("string"), "yyyyMMdd").isNotNull()
-    totals = groups.agg(F.sum("c1").alias("c1"), F.sum("c2").alias("c2"), F.sum("c3").alias("c3"),
+    totals = groups.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("c1", "c2", "c3")),
                         (F.lit(calendar_days) - F.count_distinct(F.when(in_range & real_day, F.col("date_id"))))
                         .alias("c4"),
                         F.count_if(F.col("n") > 1).alias("c8"))
@@ -186,14 +186,14 @@ def lab_checks(rows: DataFrame, mine_names: DataFrame) -> DataFrame:
     and the first failure is the message. A NULL date or Fe passes its
     checks; a NULL mine fails."""
     names = mine_names.select(F.col("mine_name").alias("_known")).distinct().withColumn("_hit", F.lit(True))
-    j = rows.join(F.broadcast(names), rows["mine_name"] == names["_known"], "left")
+    j = rows.join(names, rows["mine_name"] == names["_known"], "left")
     d, fe = F.col("sample_date"), F.col("fe_content")
     bad_date = d.isNotNull() & (~d.rlike(DATE_TEXT) | F.try_to_date(d, "dd-MM-yyyy").isNull())
     numeric = fe.rlike(DECIMAL_TEXT)
     value = F.regexp_extract(fe, DECIMAL_TEXT, 1).try_cast("decimal(38,10)")
     error = (F.when(bad_date, "bad date")
              .when(fe.isNotNull() & ~numeric, "fe not numeric")
-             .when(fe.isNotNull() & ((value < 0) | (value > 100)), "fe out of range")
+             .when(fe.isNotNull() & (value.isNull() | (value < 0) | (value > 100)), "fe out of range")  # NULL: too long for the type
              .when(F.col("_hit").isNull(), "unknown mine"))
     return (j.withColumn("new_error", error).drop("_known", "_hit")
             .withColumn("new_status", F.when(F.col("new_error").isNull(), "VALID").otherwise("ERROR")))

@@ -489,16 +489,18 @@ FROM fact_downtime ORDER BY duration_min DESC NULLS LAST, downtime_id LIMIT 10
 
 
 def str_pad_repeat(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Left-padded machine ids and a bar of '#' per 100 tons of each machine."""
+    """Machine ids padded to six characters (longer ids stay whole) and a bar
+    of '#' per 10,000 tons of each machine."""
     wh = Warehouse(spark, base_dir)
     per = wh.fact_production.groupBy("equipment_id").agg(F.sum("tons_mined").alias("tons"))
-    out = per.select("equipment_id", F.lpad(F.col("equipment_id").cast("string"), 6, "0").alias("padded"),
+    text = F.col("equipment_id").cast("string")
+    out = per.select("equipment_id", F.lpad(text, F.greatest(F.length(text), F.lit(6)), F.lit("0")).alias("padded"),
                      F.repeat(F.lit("#"), F.greatest(F.floor(F.col("tons") / 10000), F.lit(0)).cast("int")).alias("bar"))
     return shape(out, "equipment_id bigint, padded string, bar string")
 
 
 STR_PAD_REPEAT_SQL = """
-SELECT equipment_id, lpad(equipment_id::VARCHAR, 6, '0') AS padded,
+SELECT equipment_id, lpad(equipment_id::VARCHAR, greatest(length(equipment_id::VARCHAR), 6)::INT, '0') AS padded,
        repeat('#', greatest(floor(sum(tons_mined) / 10000), 0)::INT) AS bar FROM fact_production GROUP BY 1
 """
 
@@ -521,20 +523,24 @@ SELECT operator_id, (DATE '2025-03-31' - hire_date)::INT AS days_employed, (hire
 """
 
 
+DAY_FIRST = r"^(\d{2})-(\d{2})-(\d{4})$"
+
+
 def date_parse(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dates from an integer key, from day-first text (NULL when invalid)
-    and from parts."""
+    and from its day, month and year taken apart."""
     wh = Warehouse(spark, base_dir)
     out = wh.staging_lab_results.select(
         "row_id", F.try_to_date("sample_date", "dd-MM-yyyy").alias("from_text"),
-        F.make_date(F.lit(2024), F.lit(1), F.lit(1)).alias("from_parts"))
+        F.when(F.try_to_date("sample_date", "dd-MM-yyyy").isNotNull(), F.make_date(
+            *(F.regexp_extract("sample_date", DAY_FIRST, part).try_cast("int") for part in (3, 2, 1)))).alias("from_parts"))
     first_day = wh.fact_production.agg(F.min(date_of("date_id"))).scalar()
     return shape(out.withColumn("first_day", first_day), "row_id bigint, from_text date, from_parts date, first_day date")
 
 
 DATE_PARSE_SQL = """
 SELECT row_id, CASE WHEN regexp_matches(sample_date, '^\\d{2}-\\d{2}-\\d{4}$') THEN try_strptime(sample_date, '%d-%m-%Y')::DATE END AS from_text,
-       DATE '2024-01-01' AS from_parts,
+       CASE WHEN regexp_matches(sample_date, '^\\d{2}-\\d{2}-\\d{4}$') THEN try_strptime(sample_date, '%d-%m-%Y')::DATE END AS from_parts,
        (SELECT min(strptime(date_id::VARCHAR, '%Y%m%d'))::DATE FROM fact_production) AS first_day
 FROM staging_lab_results
 """

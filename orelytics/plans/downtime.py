@@ -90,7 +90,9 @@ FROM fact_downtime GROUP BY 1
 def hourly_starts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stoppage starts per hour bucket of ``start_time``."""
     wh = Warehouse(spark, base_dir)
-    out = (wh.fact_downtime.groupBy(F.date_trunc("hour", "start_time").alias("bucket"))
+    start = F.col("start_time")  # has no time zone, so the bucket is built from its parts
+    hour = F.make_timestamp_ntz(F.year(start), F.month(start), F.day(start), F.hour(start), F.lit(0), F.lit(0))
+    out = (wh.fact_downtime.groupBy(hour.alias("bucket"))
            .agg(F.count(F.lit(1)).alias("stoppages")))
     return shape(out, "bucket timestamp_ntz, stoppages bigint")
 

@@ -63,7 +63,7 @@ SELECT inventory_number, count(*) AS machines FROM dim_equipment GROUP BY 1 HAVI
 def low_serial_machines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Machines whose inventory number ends in '-001' .. '-010'."""
     wh = Warehouse(spark, base_dir)
-    out = wh.dim_equipment.where(F.col("inventory_number").rlike("-(00[1-9]|010)$"))
+    out = wh.dim_equipment.where(F.col("inventory_number").rlike(r"-(00[1-9]|010)\z"))
     return shape(out, "equipment_id bigint, inventory_number string")
 
 
@@ -76,7 +76,7 @@ def machines_by_maker(spark: SparkSession, base_dir: str, needle: str = "ferrox"
     """Machines whose maker's name contains ``needle``, case ignored. The
     needle is matched literally (no wildcards)."""
     wh = Warehouse(spark, base_dir)
-    out = wh.dim_equipment.where(F.lower("manufacturer").contains(needle.lower()))
+    out = wh.dim_equipment.where(F.contains(F.collate("manufacturer", "UTF8_LCASE"), F.collate(F.lit(needle), "UTF8_LCASE")))
     return shape(out, "equipment_id bigint, manufacturer string")
 
 

@@ -229,6 +229,21 @@ def rows_per_date(spark: SparkSession, summary: DataFrame, date_from, date_to) -
     return spine.join(per_day, "report_date", "left").select("report_date", F.coalesce("rows", F.lit(0)).alias("rows"))
 
 
+def shift_summary_report(spark: SparkSession, base_dir: str, date_from="2025-01-01", date_to="2025-01-15",
+                         target_dir: str | None = None) -> DataFrame:
+    """Run the shift summary load and report the rows it wrote for each date,
+    idle dates included."""
+    written = load_shift_summary(spark, base_dir, date_from, date_to, target_dir)
+    return shape(rows_per_date(spark, written, date_from, date_to).withColumnRenamed("rows", "rows_written"),
+                 "report_date date, rows_written bigint")
+
+
+SHIFT_SUMMARY_REPORT_SQL = """
+SELECT g.day::DATE AS report_date, count(DISTINCT (p.shift_id, p.mine_id)) FILTER (WHERE m.mine_id IS NOT NULL) AS rows_written
+FROM range(DATE '2025-01-01', DATE '2025-01-16', INTERVAL 1 DAY) g(day)
+LEFT JOIN fact_production p ON p.date_id = strftime(g.day, '%Y%m%d')::INT LEFT JOIN dim_mine m ON m.mine_id = p.mine_id GROUP BY 1
+"""
+
 SHIFT_SUMMARY_SQL = """
 SELECT strptime(p.date_id::VARCHAR, '%Y%m%d')::DATE AS report_date,
        CASE p.shift_id WHEN 1 THEN 'morning' WHEN 2 THEN 'day' WHEN 3 THEN 'night' END AS shift_name,
@@ -321,7 +336,8 @@ def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int, per_mine_downti
     status ERROR and a detail."""
     wh = Warehouse(spark, base_dir)
     prod = (wh.fact_production.where(F.col("date_id") == day).groupBy("mine_id")
-            .agg(F.sum("tons_mined").alias("tons_mined"), F.sum("operating_hours").alias("hours")))
+            .agg(F.try_sum("tons_mined").alias("tons_mined"), F.try_sum("operating_hours").alias("hours"),
+                 F.count("tons_mined").alias("_n_tons"), F.count("operating_hours").alias("_n_hours")))
     fe = (wh.fact_ore_quality.where(F.col("date_id") == day).groupBy("mine_id")
           .agg(F.avg(F.col("fe_content").cast("double")).alias("quality_score")))
     stoppages = wh.fact_downtime.where(F.col("date_id") == day)
@@ -334,12 +350,14 @@ def daily_kpi_rows(spark: SparkSession, base_dir: str, day: int, per_mine_downti
     else:
         down_min = stoppages.agg(F.sum("duration_min")).scalar()
     oee = F.try_divide(F.try_multiply(F.col("hours"), F.lit(100)), F.lit(8))
-    failed = F.col("hours").isNotNull() & oee.isNull()
+    # A sum that overflows is NULL although it had values.
+    failed = ((F.col("_n_hours") > 0) & oee.isNull()) | ((F.col("_n_tons") > 0) & F.col("tons_mined").isNull())
+    failed = F.coalesce(failed, F.lit(False))
     out = (mines.join(prod, "mine_id", "left").join(fe, "mine_id", "left")
            .select("mine_id", F.lit(day).alias("date_id"), "tons_mined", oee.cast("double").alias("oee_percent"),
                    (down_min / 60.0).alias("downtime_hours"), "quality_score",
                    F.when(failed, "ERROR").otherwise("OK").alias("status"),
-                   F.when(failed, "oee_percent could not be computed").alias("error_detail")))
+                   F.when(failed, "tons or oee_percent could not be computed").alias("error_detail")))
     return shape(out, KPI_COLUMNS)
 
 
@@ -497,5 +515,14 @@ def append_new_rows(spark: SparkSession, target_path: str, staged: DataFrame, ke
                                                  "equipment_id bigint, operator_id bigint, tons_mined decimal(12,2)")
 
 
+def append_counts(spark: SparkSession, target_path: str, staged: DataFrame) -> DataFrame:
+    """Append the new staged rows and report the table's row counts before and
+    after, and how many were added."""
+    before = table_rows(spark, target_path)
+    added = append_new_rows(spark, target_path, staged).count()
+    return spark.createDataFrame([(before, added, table_rows(spark, target_path))],
+                                 "before_count bigint, added_count bigint, after_count bigint")
+
+
 def table_rows(spark: SparkSession, path: str) -> int:
     return spark.read.parquet(path).count()

@@ -361,12 +361,13 @@ GROUP BY 1
 
 def oee_expr(hours, planned, tons, target):
     """Equipment effectiveness ``100 * (hours/planned) * (tons/target)``, 1 dp;
-    NULL for a zero divisor, not capped at 100."""
+    NULL for a zero divisor, not capped at 100. Planned hours and target keep
+    four decimals."""
     h = F.col(hours) if isinstance(hours, str) else hours
     t = F.col(tons) if isinstance(tons, str) else tons
     p = planned if not isinstance(planned, (int, float)) else F.lit(planned)
     g = target if not isinstance(target, (int, float)) else F.lit(target)
-    return round_half(F.lit(100) * ratio(h, p.cast("decimal(20,0)")) * ratio(t, g.cast("decimal(20,0)")), 1)
+    return round_half(F.lit(100) * ratio(h, p.cast("decimal(12,4)")) * ratio(t, g.cast("decimal(12,4)")), 1)
 
 
 def equipment_oee(spark: SparkSession, base_dir: str, planned: int = 12, target: int = 100) -> DataFrame:
@@ -468,3 +469,30 @@ SELECT tenure_band, count(DISTINCT operator_id) AS operators, count(*) AS shifts
        round((sum(tons_mined) / count(*))::DECIMAL(38,12), 2)::DOUBLE AS tons_per_shift
 FROM b GROUP BY 1
 """
+
+
+def named_mine_shifts(spark: SparkSession, base_dir: str, name_part: str = "ая", date_from: int = 20240301,
+                      date_to: int = 20240331, min_records: int = 0) -> DataFrame:
+    """Totals by day and shift of the mines whose name contains ``name_part``,
+    for days and shifts with more than ``min_records`` records."""
+    wh = Warehouse(spark, base_dir)
+    mines = wh.dim_mine.where(F.col("mine_name").contains(name_part)).select("mine_id", "mine_name")
+    shift = F.col("shift_id")
+    out = (wh.facts_in_range("fact_production", date_from, date_to).join(mines, "mine_id").groupBy("date_id", "mine_name", "shift_id")
+           .agg(F.count(F.lit(1)).alias("records"), F.sum("tons_mined").alias("tons"), F.sum("fuel_consumed_l").alias("fuel"),
+                F.sum("trips_count").alias("_trips"), F.count("trips_count").alias("_n"))
+           .where(F.col("records") > min_records)
+           .withColumn("day", F.to_date(F.col("date_id").cast("string"), "yyyyMMdd"))
+           .withColumn("shift_name", F.when(shift == 1, "morning").when(shift == 2, "day").when(shift == 3, "night"))
+           .withColumn("avg_trips", round_half(ratio(F.col("_trips").cast("decimal(20,0)"), F.col("_n").cast("decimal(20,0)")), 1)))
+    return shape(out, "day date, mine_name string, shift_name string, records bigint, tons decimal(22,2), fuel decimal(22,2), "
+                      "avg_trips decimal(12,1)")
+
+
+NAMED_MINE_SHIFTS_SQL = """
+SELECT strptime(p.date_id::VARCHAR, '%Y%m%d')::DATE AS day, m.mine_name,
+       CASE p.shift_id WHEN 1 THEN 'morning' WHEN 2 THEN 'day' WHEN 3 THEN 'night' END AS shift_name, count(*) AS records,
+       sum(p.tons_mined) AS tons, sum(p.fuel_consumed_l) AS fuel, round(avg(p.trips_count)::DECIMAL(38,12), 1) AS avg_trips
+FROM fact_production p JOIN dim_mine m ON m.mine_id = p.mine_id
+WHERE contains(m.mine_name, 'ая') AND p.date_id BETWEEN 20240301 AND 20240331 GROUP BY p.date_id, m.mine_name, p.shift_id
+"""

@@ -54,15 +54,15 @@ def _context_checkpoint_dir(spark: SparkSession) -> str | None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
-    It is the folder named by ``spark.checkpoint.dir``; when that is unset the
-    SQL warehouse folder is used. Both are cluster settings, never a
-    machine-local temporary folder chosen here.
+    It is the folder named by ``spark.checkpoint.dir``. When that is unset, a
+    relative path is used, which resolves on the cluster's default file system
+    (on one machine: in the working folder).
     """
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = _context_checkpoint_dir(spark)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir")
+        base = "spark-shared"
     return base.rstrip("/")
 
 

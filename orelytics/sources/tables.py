@@ -24,11 +24,9 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one table; fixed dimensions come back marked for broadcast."""
-    df = spark.read.parquet(table_path(base_dir, name))
-    if name in FIXED_DIMENSIONS:
-        return F.broadcast(df)
-    return df
+    """Read one table. Spark broadcasts small ones by itself, after a look at
+    their size."""
+    return spark.read.parquet(table_path(base_dir, name))
 
 
 class Warehouse:
