@@ -80,7 +80,7 @@ class SeverityModel:
 
     def at_least(self, scores: np.ndarray) -> np.ndarray:
         """Probability of every grade from 1 up, one column each."""
-        return _sigmoid(scores[:, None] - self.thresholds)
+        return np.where(np.isinf(self.thresholds), 0.0, _sigmoid(scores[:, None] - self.thresholds))
 
 
 def fit_ordinal(features: np.ndarray, grades: np.ndarray, ridge: float = 0.05, steps: int = 30) -> tuple[np.ndarray, np.ndarray]:
