@@ -13,7 +13,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orelytics.functions import dec_mean, ratio, round_half, round_half_double, shape
-from orelytics.functions.dates import date_of, date_id_of
+from orelytics.functions.dates import as_date_id, date_of, date_id_of
 from orelytics.operators.windows import ntile_of, rolling_rows, with_position
 from orelytics.sources.calendar import date_spine
 from orelytics.sources.sinks import append_rows, create_table, create_table_like
@@ -54,7 +54,8 @@ def production_calendar(spark: SparkSession, base_dir: str, date_from="2024-01-0
     """A dense daily spine of the range with the production rows of each
     day, zero on idle days (real dates are stepped, so month ends roll over)."""
     wh = Warehouse(spark, base_dir)
-    per_day = wh.fact_production.groupBy("date_id").agg(F.count(F.lit(1)).alias("records"))
+    per_day = (wh.facts_in_range("fact_production", as_date_id(date_from), as_date_id(date_to))
+               .groupBy("date_id").agg(F.count(F.lit(1)).alias("records")))
     spine = date_spine(spark, date_from, date_to).withColumn("date_id", date_id_of("day"))
     out = spine.join(F.broadcast(per_day), "date_id", "left").fillna(0, ["records"])
     return shape(out, "day date, date_id int, records bigint")

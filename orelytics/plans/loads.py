@@ -13,16 +13,17 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orelytics.functions import round_half, shape
-from orelytics.functions.dates import as_date
-from orelytics.operators.changes import delete_where, is_true, upsert
+from orelytics.functions.dates import as_date, as_date_id
+from orelytics.operators.changes import is_true, upsert
 from orelytics.plans.production import shift_name
 from orelytics.session import ensure_checkpoint_dir, run_dir
 from orelytics.sources.calendar import date_spine
-from orelytics.sources.sinks import write_clustered
+from orelytics.sources.sinks import create_table, write_clustered
 from orelytics.sources.tables import Warehouse
 
 PRODUCTION_COLUMNS = ("production_id bigint, date_id int, shift_id int, mine_id int, shaft_id int, "
@@ -41,6 +42,12 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now().replace(microsecond=0)
 
 
+def _write_day(rows: DataFrame, path: str, day: int) -> None:
+    """Add one day to a table partitioned by ``date_id``. Loading the day again
+    replaces it, so a rerun leaves one copy of each row."""
+    rows.drop("date_id").write.mode("overwrite").parquet(f"{path}/date_id={day}")
+
+
 # --------------------------------------------------------------------------
 # All-or-nothing and ordered batches
 # --------------------------------------------------------------------------
@@ -65,7 +72,7 @@ def load_all_or_nothing(spark: SparkSession, base_dir: str, day: int = 20240315,
     counts = batch_violation(wh, batch).agg(F.count(F.lit(1)).alias("n"), F.count_if("_bad").alias("bad")).first()
     appended = 0
     if counts["bad"] == 0 and not dry_run and counts["n"] > 0:
-        shape(batch, PRODUCTION_COLUMNS).write.mode("append").parquet(target_dir or run_dir(spark, "fact_production"))
+        _write_day(shape(batch, PRODUCTION_COLUMNS), target_dir or run_dir(spark, "fact_production"), day)
         appended = counts["n"]
     return spark.createDataFrame([(counts["n"], counts["bad"], appended)],
                                  "batch_rows bigint, violations bigint, appended bigint")
@@ -100,7 +107,7 @@ def load_until_failure(spark: SparkSession, base_dir: str, day: int = 20240315,
         valid = r["bad"] == 0
         ok_so_far = ok_so_far and valid
         if ok_so_far:
-            rows.write.mode("append").parquet(f"{target}/{name}")
+            _write_day(rows, f"{target}/{name}", day)
         results.append((no, name, r["n"], valid, ok_so_far))
     return spark.createDataFrame(results, "batch_no int, batch_name string, batch_rows bigint, valid boolean, "
                                           "loaded boolean")
@@ -150,8 +157,7 @@ def load_daily_production(spark: SparkSession, base_dir: str, day: int = 2024031
      .select(*[c.split()[0] for c in PRODUCTION_COLUMNS.split(", ") if not c.startswith("date_id ")],
              "status", "reject_reason", F.lit(_now()).cast("timestamp_ntz").alias("rejected_at"))
      .write.mode("overwrite").parquet(f"{target}_rejected/date_id={day}"))
-    loaded = shape(work.where(F.col("status") == "loaded"), PRODUCTION_COLUMNS).drop("date_id")
-    loaded.write.mode("overwrite").parquet(f"{target}/date_id={day}")
+    _write_day(shape(work.where(F.col("status") == "loaded"), PRODUCTION_COLUMNS), target, day)
     out = work.select("production_id", "equipment_id", "operator_id", "tons_mined", "status", "reject_reason")
     return shape(out, "production_id bigint, equipment_id bigint, operator_id bigint, tons_mined decimal(12,2), "
                       "status string, reject_reason string")
@@ -213,13 +219,13 @@ def shift_summary(spark: SparkSession, base_dir: str, date_from="2025-01-01", da
 def load_shift_summary(spark: SparkSession, base_dir: str, date_from="2025-01-01", date_to="2025-01-15",
                        target_dir: str | None = None) -> DataFrame:
     """Append the shift summary of a date range to the report table with a
-    creation time; returns the rows this run wrote."""
-    stamp = _now()
+    creation time; returns the rows this run wrote. Each range has its own
+    folder, which a rerun of the same range replaces."""
     path = target_dir or run_dir(spark, "report_shift_summary")
+    folder = f"{path}/period={as_date_id(date_from)}-{as_date_id(date_to)}"
     (shift_summary(spark, base_dir, date_from, date_to)
-     .withColumn("created_at", F.lit(stamp).cast("timestamp_ntz")).write.mode("append").parquet(path))
-    written = spark.read.parquet(path).where(F.col("created_at") == F.lit(stamp).cast("timestamp_ntz"))
-    return shape(written, SHIFT_SUMMARY_COLUMNS)
+     .withColumn("created_at", F.lit(_now()).cast("timestamp_ntz")).write.mode("overwrite").parquet(folder))
+    return shape(spark.read.parquet(folder), SHIFT_SUMMARY_COLUMNS)
 
 
 def rows_per_date(spark: SparkSession, summary: DataFrame, date_from, date_to) -> DataFrame:
@@ -258,27 +264,34 @@ WHERE p.date_id BETWEEN 20250101 AND 20250115 GROUP BY p.date_id, p.shift_id, m.
 # Error-tolerant load and checked writes
 # --------------------------------------------------------------------------
 
+def _write_parted(rows: DataFrame, part: str, path: str) -> DataFrame:
+    """Write ``rows`` in one pass, one folder per value of ``part``, in place of
+    what an earlier run left there; returns the stored rows."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(part).parquet(path))
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def tolerant_downtime_load(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """Check every stoppage in order (unknown equipment, unknown reason,
-    missing duration); append the passing rows to the target, log one error
-    row (source, key, message) per failing row, and return each row's status."""
+    missing duration), store the passing rows apart from the failing ones
+    (``fact_downtime/status=loaded`` and ``status=error``), log one error row
+    (source, key, message) per failing row, and return each row's status."""
     wh = Warehouse(spark, base_dir)
     rows = _known(_known(wh.fact_downtime, wh.dim_equipment, "equipment_id", "_eq"),
                   wh.dim_downtime_reason, "reason_id", "_rs")
     reason = (F.when(F.col("_eq").isNull(), "unknown equipment").when(F.col("_rs").isNull(), "unknown reason")
               .when(F.col("duration_min").isNull(), "missing duration"))
-    # One checked snapshot feeds both writes and the result, even if new
-    # files land in the source while the job runs.
-    ensure_checkpoint_dir(spark)
-    checked = rows.withColumn("error_reason", reason).drop("_eq", "_rs").checkpoint()
+    checked = (rows.withColumn("error_reason", reason).drop("_eq", "_rs")
+               .withColumn("status", F.when(F.col("error_reason").isNull(), "loaded").otherwise("error")))
     path = target_dir or run_dir(spark, "downtime_load")
-    checked.where(F.col("error_reason").isNull()).drop("error_reason").write.mode("append").parquet(f"{path}/fact_downtime")
-    (checked.where(F.col("error_reason").isNotNull())
+    # The log and the result come from the stored rows, even if new files land
+    # in the source while the job runs.
+    stored = _write_parted(checked, "status", f"{path}/fact_downtime")
+    (stored.where(F.col("status") == "error")
      .select(F.lit("fact_downtime").alias("source"), F.col("downtime_id").cast("string").alias("record_key"),
              F.col("error_reason").alias("message"), F.lit(_now()).cast("timestamp_ntz").alias("logged_at"))
-     .write.mode("append").parquet(f"{path}/error_log"))
-    out = checked.withColumn("status", F.when(F.col("error_reason").isNull(), "loaded").otherwise("error"))
-    return shape(out, "downtime_id bigint, status string, error_reason string")
+     .write.mode("overwrite").parquet(f"{path}/error_log"))
+    return shape(stored, "downtime_id bigint, status string, error_reason string")
 
 
 TOLERANT_DOWNTIME_LOAD_SQL = """
@@ -304,17 +317,14 @@ TOLERANT_DOWNTIME_REPORT_SQL = ("SELECT count(*) FILTER (WHERE status = 'loaded'
 
 
 def checked_view_write(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write stoppages through an unplanned-only view: rows whose condition
-    is false or NULL are refused (logged with a reason), the rest appended."""
-    wh = Warehouse(spark, base_dir)
-    accepted = is_true(F.col("is_planned") == F.lit(False))
-    ensure_checkpoint_dir(spark)
-    rows = wh.fact_downtime.withColumn("accepted", accepted).checkpoint()
-    path = target_dir or run_dir(spark, "unplanned_downtime")
-    rows.where("accepted").drop("accepted").write.mode("append").parquet(f"{path}/unplanned")
-    (rows.where(~F.col("accepted")).select("downtime_id", F.lit("view condition is_planned = false not met")
-                                          .alias("reason")).write.mode("append").parquet(f"{path}/refused"))
-    return shape(rows, "downtime_id bigint, accepted boolean")
+    """Write stoppages through an unplanned-only view: rows whose condition is
+    true are stored under ``outcome=accepted``, the rest (false or NULL) under
+    ``outcome=refused`` with a reason."""
+    outcome = F.when(is_true(F.col("is_planned") == F.lit(False)), "accepted").otherwise("refused")
+    rows = Warehouse(spark, base_dir).fact_downtime.withColumn("outcome", outcome).withColumn(
+        "refusal", F.when(F.col("outcome") == "refused", "view condition is_planned = false not met"))
+    stored = _write_parted(rows, "outcome", target_dir or run_dir(spark, "unplanned_downtime"))
+    return shape(stored.withColumn("accepted", F.col("outcome") == "accepted"), "downtime_id bigint, accepted boolean")
 
 
 CHECKED_VIEW_WRITE_SQL = "SELECT downtime_id, coalesce(is_planned = false, false) AS accepted FROM fact_downtime"
@@ -413,15 +423,22 @@ LEFT JOIN (SELECT mine_id, avg(fe_content::DOUBLE) AS fe FROM fact_ore_quality W
 # --------------------------------------------------------------------------
 
 def delete_day(spark: SparkSession, base_dir: str, day: int = 20240401, target_dir: str | None = None) -> DataFrame:
-    """Delete one day's production rows: the table is rewritten without
-    them to ``target_dir``; returns deleted and remaining counts."""
-    wh = Warehouse(spark, base_dir)
-    kept, deleted = delete_where(wh.fact_production, F.col("date_id") == day)
-    path = target_dir or run_dir(spark, "fact_production")
-    kept.write.mode("overwrite").parquet(path)
-    n_deleted = deleted.count()
-    remaining = spark.read.parquet(path).count()
-    return spark.createDataFrame([(n_deleted, remaining)], "deleted bigint, remaining bigint")
+    """Delete one day's production rows from the table partitioned by date at
+    ``target_dir``, which is first laid out from the production table if it
+    isn't there. Only that day's folder is rewritten. Returns deleted and
+    remaining counts."""
+    facts = Warehouse(spark, base_dir).fact_production
+    path = target_dir or run_dir(spark, "fact_production_by_date")
+    reader = spark.read.schema(facts.schema)
+    try:
+        table = reader.parquet(path)
+    except AnalysisException:  # not laid out yet
+        write_clustered(facts, path, ["date_id"], ["equipment_id"], mode="append")
+        table = reader.parquet(path)
+    deleted = table.where(F.col("date_id") == day).count()
+    if deleted:
+        create_table(spark, facts.drop("date_id").schema, f"{path}/date_id={day}")
+    return spark.createDataFrame([(deleted, reader.parquet(path).count())], "deleted bigint, remaining bigint")
 
 
 DELETE_DAY_SQL = """

@@ -74,3 +74,10 @@ def compact_partials(spark: SparkSession, output_dir: str, compacted_dir: str,
     merged = merge(fresh if base is None else base.unionByName(fresh))
     merged.write.mode("overwrite").parquet(f"{compacted_dir}/upto={through_batch}")
     return through_batch
+
+
+def store_result(result: DataFrame, path: str) -> DataFrame:
+    """Write a merged result as a table of its own at ``path``, a new folder,
+    and return the stored rows."""
+    result.write.parquet(path)
+    return result.sparkSession.read.schema(result.schema).parquet(path)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from orelytics.plans import downtime as d
 from orelytics.sources.tables import register_views
@@ -34,13 +33,14 @@ def test_downtime_class_boundaries(spark):
     assert got == ["micro", "short", "short", "medium", "medium", "long", "long", "critical", "critical"]
 
 
-def test_pareto_ties_share_cumulative_value(spark):
-    df = spark.createDataFrame([("a", 60), ("b", 15), ("c", 15), ("d", 10)], "r string, m int")
-    from pyspark.sql import Window as W
-    total = F.sum("m").over(W.partitionBy())
-    cum = F.sum("m").over(W.orderBy(F.col("m").desc()).rangeBetween(W.unboundedPreceding, W.currentRow))
-    got = {r[0]: r[1] for r in df.select("r", (cum * 100 / total).alias("c")).collect()}
-    assert got == {"a": 60.0, "b": 90.0, "c": 90.0, "d": 100.0}
+def test_pareto_ties_share_cumulative_value(spark, scratch_dir):
+    # Made-up stoppages of 60, 15, 15 and 10 minutes, each with its own reason.
+    spark.createDataFrame([(20240101, reason, minutes) for reason, minutes in enumerate((60, 15, 15, 10))],
+                          "date_id int, reason_id int, duration_min int").write.parquet(f"{scratch_dir}/fact_downtime.parquet")
+    spark.createDataFrame(list(enumerate("abcd")), "reason_id int, reason_name string").write.parquet(
+        f"{scratch_dir}/dim_downtime_reason.parquet")
+    got = {r["reason_name"]: (float(r["cum_share"]), r["pareto_class"]) for r in d.reason_pareto(spark, scratch_dir).collect()}
+    assert got == {"a": (60.0, "A"), "b": (90.0, "B"), "c": (90.0, "B"), "d": (100.0, "C")}
 
 
 def test_sql_table_function_matches_dataframe(spark, sf001):

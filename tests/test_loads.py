@@ -1,6 +1,10 @@
+import glob
+import os
+
 import pytest
 
 from orelytics.plans import loads as ld
+from orelytics.sources.tables import Warehouse
 from tests.oracle import assert_same_rows, duck_rows
 from tests.plans import plan_text
 
@@ -35,6 +39,19 @@ def test_all_or_nothing(spark, sf001, scratch_dir):
     assert dry["appended"] == 0
 
 
+def test_clean_batch_is_appended_once(spark, sf001, scratch_dir):
+    wh, target = Warehouse(spark, sf001), f"{scratch_dir}/t"
+    day = ld.batch_violation(wh, wh.fact_production.where("date_id = 20240315")).where("not _bad").drop("_bad")
+    day.write.parquet(f"{scratch_dir}/fact_production.parquet")
+    wh.dim_equipment.write.parquet(f"{scratch_dir}/dim_equipment.parquet")
+    wh.dim_operator.write.parquet(f"{scratch_dir}/dim_operator.parquet")
+    for _ in range(2):
+        result = ld.load_all_or_nothing(spark, scratch_dir, target_dir=target).first()
+        assert result["appended"] == result["batch_rows"] == day.count() > 0
+        stored = spark.read.parquet(target).select("production_id", "date_id", "tons_mined").collect()
+        assert sorted(stored) == sorted(day.select("production_id", "date_id", "tons_mined").collect())
+
+
 def test_until_failure_keeps_prefix(spark, sf001, scratch_dir):
     rows = ld.load_until_failure(spark, sf001, target_dir=scratch_dir).collect()
     assert [r["batch_no"] for r in rows] == [1, 2, 3]
@@ -42,6 +59,32 @@ def test_until_failure_keeps_prefix(spark, sf001, scratch_dir):
     for r in rows:
         seen_bad = seen_bad or not r["valid"]
         assert r["loaded"] == (not seen_bad)
+    ld.load_until_failure(spark, sf001, target_dir=scratch_dir)
+    for r in rows:
+        assert os.path.exists(f"{scratch_dir}/{r['batch_name']}") == r["loaded"]
+        if r["loaded"]:
+            assert spark.read.parquet(f"{scratch_dir}/{r['batch_name']}").count() == r["batch_rows"]
+
+
+def test_reruns_store_one_copy(spark, sf001, scratch_dir):
+    for _ in range(2):
+        statuses = [r["status"] for r in ld.tolerant_downtime_load(spark, sf001, f"{scratch_dir}/d").collect()]
+        written = ld.load_shift_summary(spark, sf001, target_dir=f"{scratch_dir}/s").count()
+        accepted = ld.checked_view_write(spark, sf001, f"{scratch_dir}/v").where("accepted").count()
+    assert spark.read.parquet(f"{scratch_dir}/d/fact_downtime").where("status = 'loaded'").count() == statuses.count("loaded")
+    assert spark.read.parquet(f"{scratch_dir}/d/error_log").count() == statuses.count("error") > 0
+    assert spark.read.parquet(f"{scratch_dir}/s").count() == written > 0
+    assert spark.read.parquet(f"{scratch_dir}/v/outcome=accepted").count() == accepted > 0
+
+
+def test_delete_leaves_other_days_alone(spark, sf001, scratch_dir):
+    target = f"{scratch_dir}/t"
+    first = ld.delete_day(spark, sf001, 20240401, target).first()
+    before = set(glob.glob(f"{target}/date_id=*/*.parquet"))
+    second = ld.delete_day(spark, sf001, 20240402, target).first()
+    assert second["deleted"] > 0 and second["remaining"] == first["remaining"] - second["deleted"]
+    assert {name for name in before - set(glob.glob(f"{target}/date_id=*/*.parquet")) if "date_id=20240402" not in name} == set()
+    assert ld.delete_day(spark, sf001, 20240402, target).first()["deleted"] == 0
 
 
 def test_daily_production_replaces_day(spark, sf001, scratch_dir):

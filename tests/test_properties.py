@@ -1,10 +1,13 @@
 """Properties of the table-change operators on generated tables."""
 
+import tempfile
+
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from orelytics.operators.changes import apply_transfers, delete_where, upsert
+from orelytics.plans.mine_kpis import day_rollup
 
 SETTINGS = settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 keys = st.integers(min_value=1, max_value=30)
@@ -58,14 +61,15 @@ def test_transfers_conserve_the_total(spark, balances, moves):
 
 
 @SETTINGS
-@given(rows=st.lists(st.tuples(st.sampled_from(["A", "B", "C"]), st.integers(1, 3), st.integers(-50, 500)),
-                     min_size=1, max_size=30))
+@given(rows=st.lists(st.tuples(st.integers(1, 3), st.integers(1, 3), st.integers(-50, 500)), min_size=1, max_size=30))
 def test_rollup_totals_equal_the_sum_of_leaves(spark, rows):
-    df = spark.createDataFrame(rows, "mine string, shift int, tons int")
-    r = df.rollup("mine", "shift").agg(F.sum("tons").alias("t"), F.grouping_id().alias("g")).collect()
-    leaves = [x for x in r if x["g"] == 0]
-    subtotals = {x["mine"]: x["t"] for x in r if x["g"] == 1}
-    total = [x["t"] for x in r if x["g"] == 3][0]
-    assert total == sum(x["t"] for x in leaves) == sum(t for _, _, t in rows)
-    for m, t in subtotals.items():
-        assert t == sum(x["t"] for x in leaves if x["mine"] == m)
+    base = tempfile.mkdtemp(prefix="orelytics-run-")
+    spark.createDataFrame([(20240115, 7, *row) for row in rows], "date_id int, equipment_id int, mine_id int, shift_id int, tons_mined int") \
+        .write.parquet(f"{base}/fact_production.parquet")
+    spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "mine_id int, mine_name string").write.parquet(f"{base}/dim_mine.parquet")
+    found = day_rollup(spark, base).collect()
+    leaves, subtotals, total = ([r for r in found if r["level"] == level] for level in range(3))
+    assert [r["tons"] for r in total] == [sum(r["tons"] for r in leaves)] == [sum(tons for _, _, tons in rows)]
+    assert {r["mine_name"] for r in subtotals} == {"ABC"[mine - 1] for mine, _, _ in rows}
+    for r in subtotals:
+        assert r["tons"] == sum(leaf["tons"] for leaf in leaves if leaf["mine_name"] == r["mine_name"])

@@ -5,6 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from orelytics.streaming import production_reload, telemetry_hourly
+from orelytics.streaming.incremental import store_result
 
 PROD_SCHEMA = ("production_id bigint, date_id int, shift_id int, equipment_id bigint, operator_id bigint, "
                "tons_mined decimal(12,2), loaded_at timestamp_ntz")
@@ -30,6 +31,8 @@ def test_reload_keeps_latest_version_across_restart(spark, scratch_dir):
     production_reload.start_reload(spark, landing, schema, out, ckpt).awaitTermination()
     got = {r["production_id"]: float(r["tons_mined"]) for r in production_reload.reloaded_table(spark, out).collect()}
     assert got == {1: 12.5, 2: 11.0, 3: 1.0}
+    store_result(production_reload.reloaded_table(spark, out), f"{scratch_dir}/table")
+    assert sorted(r["production_id"] for r in spark.read.parquet(f"{scratch_dir}/table").collect()) == [1, 2, 3]
 
 
 def test_hourly_counts_every_row_once_across_restart(spark, scratch_dir):
