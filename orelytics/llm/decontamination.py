@@ -1,19 +1,22 @@
 """Search for benchmark items inside training documents.
 
-Every item-sized stretch of a document gets a SimHash fingerprint of its words.
-Sizes are rounded down to a power of two, so a few sizes serve all items; an
-item is fingerprinted at its first and last words of that size. Fingerprints
-within ``radius`` bits agree in at least one of ``radius + 1`` blocks of bits,
-so looking up blocks finds all of them. What is found is then verified: the
-words where the whole item would lie and the item itself are compared by their
-five-word shingles, weighted by length, and must be ``threshold`` alike.
+Texts are compared by their five-word shingles, weighted by length. A stretch
+of a document that is ``threshold`` similar to an item holds at least that
+share of the item's weight. So of any shingles that weigh more than the rest,
+it holds at least one unchanged. Each item is looked up by its heaviest such
+shingles, its seeds; no similar stretch is missed.
+
+Where a seed is found, the item is compared exactly with every stretch of the
+document that has as many words, or fewer at the document's ends. The highest
+similarity must reach ``threshold``.
 
 Items travel to the tasks in blocks of at most ``block_items``; documents are
 never shuffled.
 
 Defined results: items of fewer than five words are not searched for. NULL or
 empty texts hold no items. An item found several times in a document is
-reported once, at its best match. Repeated rows are reported each.
+reported once, where it matches best; ``first_word`` is where the whole item
+would lie, judged by a shingle that both have. Repeated rows are reported each.
 """
 
 from __future__ import annotations
@@ -29,147 +32,102 @@ from orelytics.llm.words import chunks, hash_words, window_hashes, word_spans
 from orelytics.sources.tables import read_table
 
 SHINGLE = 5
-LONGEST = 128
-_ONES = np.uint64(0x0101010101010101)
-
-
-def simhash_sums(words: np.ndarray) -> list[np.ndarray]:
-    """Running counts of the hashes' 64 bits, eight one-byte counters to an
-    integer. Differences over up to 255 words are exact."""
-    sums = []
-    for bit in range(8):
-        running = np.zeros(len(words) + 1, dtype=np.uint64)
-        np.cumsum((words >> np.uint64(bit)) & _ONES, out=running[1:])
-        sums.append(running)
-    return sums
-
-
-def fingerprints(sums: list[np.ndarray], size: int) -> np.ndarray:
-    """SimHash of every ``size`` consecutive words: the bits that more than
-    half of them have."""
-    found = np.zeros(max(0, len(sums[0]) - size), dtype=np.uint64)
-    more = _ONES * np.uint64(127 - size // 2)
-    for bit, running in enumerate(sums):
-        found |= (((running[size:] - running[:-size] + more) >> np.uint64(7)) & _ONES) << np.uint64(bit)
-    return found
 
 
 @dataclass
 class Item:
+    """A benchmark item: its distinct shingles in order, their weights, and
+    the places of each, which are ``places[first:first + copies]``."""
     row: int
     shingles: np.ndarray
-    n_words: int
-
-
-@dataclass
-class SizeIndex:
-    """Fingerprints of one size, with each block's keys in order."""
-    prints: np.ndarray
-    items: np.ndarray
-    offsets: np.ndarray
-    orders: list[np.ndarray]
-    keys: list[np.ndarray]
-    present: list[np.ndarray]
-
-
-def _block_bits(radius: int) -> list[tuple[int, int]]:
-    edges = np.linspace(0, 64, radius + 2).astype(int)
-    return list(zip(edges[:-1].tolist(), edges[1:].tolist()))
-
-
-def _block(prints: np.ndarray, bits: tuple[int, int]) -> np.ndarray:
-    return ((prints >> np.uint64(bits[0])) & np.uint64((1 << (bits[1] - bits[0])) - 1)).astype(np.int64)
-
-
-def index_items(texts: list[bytes], radius: int) -> tuple[list[Item], dict[int, SizeIndex]]:
-    items, found = [], {}
-    for row, text in enumerate(texts):
-        data, starts, ends, _ = word_spans([text])
-        words = hash_words(data, starts, ends)
-        if len(words) < SHINGLE:
-            continue
-        size = min(LONGEST, 1 << (len(words).bit_length() - 1))
-        prints = fingerprints(simhash_sums(words), size)
-        for offset in {0, len(words) - size}:
-            found.setdefault(size, []).append((prints[offset], len(items), offset))
-        items.append(Item(row, window_hashes(words, SHINGLE), len(words)))
-    indexes = {}
-    for size, entries in found.items():
-        prints = np.array([entry[0] for entry in entries], dtype=np.uint64)
-        blocks = [_block(prints, bits) for bits in _block_bits(radius)]
-        orders = [np.argsort(block, kind="stable") for block in blocks]
-        present = []
-        for block in blocks:
-            flags = np.zeros(1 << 16, dtype=bool)
-            flags[block & 0xFFFF] = True
-            present.append(flags)
-        indexes[size] = SizeIndex(prints, np.array([entry[1] for entry in entries]), np.array([entry[2] for entry in entries]), orders,
-                                  [block[order] for block, order in zip(blocks, orders)], present)
-    return items, indexes
-
-
-def _similar_prints(prints: np.ndarray, index: SizeIndex, radius: int) -> tuple[np.ndarray, np.ndarray]:
-    """Positions and index entries whose fingerprints differ in ``radius`` bits at most."""
-    positions, entries = [], []
-    for bits, order, keys, present in zip(_block_bits(radius), index.orders, index.keys, index.present):
-        block = _block(prints, bits)
-        at = np.flatnonzero(present[block & 0xFFFF])
-        low, high = np.searchsorted(keys, block[at], "left"), np.searchsorted(keys, block[at], "right")
-        counts = high - low
-        entry = order[np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())]
-        position = np.repeat(at, counts)
-        near = np.bitwise_count(prints[position] ^ index.prints[entry]) <= radius
-        positions.append(position[near])
-        entries.append(entry[near])
-    return np.concatenate(positions), np.concatenate(entries)
-
-
-def _similarity(item: Item, words: np.ndarray, lengths: np.ndarray, item_weights: dict[int, int]) -> float:
-    """Weighted Jaccard similarity of an item and a stretch of words."""
-    if len(words) < SHINGLE:
-        return 0.0
-    upto = np.concatenate([[0], np.cumsum(lengths)])
-    weights = dict(zip(window_hashes(words, SHINGLE).tolist(), (upto[SHINGLE:] - upto[:-SHINGLE]).tolist()))
-    shared = sum(weight for shingle, weight in weights.items() if shingle in item_weights)
-    return shared / (sum(weights.values()) + sum(item_weights.values()) - shared)
-
-
-def leaks(text: Column, item_ids: pa.Array, item_texts: list[bytes], id_sql: str, radius: int = 3, threshold: float = 0.8) -> Column:
+    weights: np.ndarray
+    first: np.ndarray
+    copies: np.ndarray
+    places: np.ndarray
+
+
+def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash and length of every five words in a row, also across texts, and
+    how many words each text has."""
+    data, starts, ends, counts = word_spans(texts)
+    upto = np.concatenate([[0], np.cumsum(ends - starts)])
+    return window_hashes(hash_words(data, starts, ends), SHINGLE), upto[SHINGLE:] - upto[:-SHINGLE], counts
+
+
+def read_item(row: int, text: bytes) -> Item:
+    hashes, weights, _ = weighted_shingles([text])
+    shingles, first, copies = np.unique(hashes, return_index=True, return_counts=True)
+    return Item(row, shingles, weights[first], np.cumsum(copies) - copies, copies, np.argsort(hashes, kind="stable"))
+
+
+def seeds(item: Item, threshold: float) -> np.ndarray:
+    """The fewest shingles without which nothing is ``threshold`` similar to the item."""
+    order = np.argsort(-item.weights, kind="stable")
+    rest = item.weights.sum() - np.cumsum(item.weights[order])
+    return item.shingles[order[:1 + np.count_nonzero(rest / item.weights.sum() >= threshold)]]
+
+
+def best_match(item: Item, shingles: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
+    """Highest weighted Jaccard similarity of the item and a stretch of a text
+    that shares a shingle with it, and the first word where the item lies."""
+    size, at = len(item.places), np.arange(len(shingles))
+    order = np.argsort(shingles, kind="stable")
+    again = shingles[order[1:]] == shingles[order[:-1]]
+    before = np.full(len(at), -size)
+    before[order[1:][again]] = order[:-1][again]
+    # A stretch counts a shingle once, at its first copy: so do all that begin after the copy before
+    # it. Stretches are numbered from the one that reaches only the text's first shingle.
+    begins = np.maximum(before + size, at)
+
+    def held(weights: np.ndarray) -> np.ndarray:
+        return np.cumsum(np.bincount(begins, weights, len(at) + size) - np.bincount(at + size, weights, len(at) + size))
+
+    known = np.minimum(np.searchsorted(item.shingles, shingles), len(item.shingles) - 1)
+    common = item.shingles[known] == shingles
+    shared = held(weights * common)
+    alike = shared / (held(weights) + item.weights.sum() - shared + (shared == 0))
+    at, known = at[common], known[common]
+    lies = np.zeros(len(alike), dtype=bool)
+    for copy in range(item.copies[known].max()):
+        several = item.copies[known] > copy
+        lies[at[several] - item.places[item.first[known[several]] + copy] + size - 1] = True
+    best = int(np.argmax(np.where(lies, alike, -1)))
+    return float(alike.max()), max(0, best - size + 1)
+
+
+def leaks(text: Column, item_ids: pa.Array, item_texts: list[bytes], id_sql: str, threshold: float = 0.8) -> Column:
     """The items that a text holds, as an array of structs."""
-    items, indexes = index_items(item_texts, radius)
-    weights = []
-    for item in items:
-        _, starts, ends, _ = word_spans([item_texts[item.row]])
-        upto = np.concatenate([[0], np.cumsum(ends - starts)])
-        weights.append(dict(zip(item.shingles.tolist(), (upto[SHINGLE:] - upto[:-SHINGLE]).tolist())))
+    items = [item for item in (read_item(row, one) for row, one in enumerate(item_texts)) if len(item.places)]
+    found = [seeds(item, threshold) for item in items]
+    keys = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
+    order = np.argsort(keys, kind="stable")
+    keys, owners = keys[order], np.repeat(np.arange(len(items)), [len(one) for one in found])[order]
+    present = np.zeros(1 << 20, dtype=bool)
+    present[keys & np.uint64(len(present) - 1)] = True
 
     @F.arrow_udf(f"array<struct<item_id: {id_sql}, first_word: bigint, n_words: bigint, similarity: double>>")
     def search(texts: pa.Array) -> pa.Array:
         encoded = [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
-        best: dict[tuple[int, int], tuple[float, int]] = {}
+        matches = []
         for first, after in chunks(encoded):
-            data, starts, ends, counts = word_spans(encoded[first:after])
-            words = hash_words(data, starts, ends)
-            begins = np.cumsum(counts) - counts
-            sums = simhash_sums(words)
-            candidates = set()
-            for size, index in indexes.items():
-                if len(words) >= size:
-                    position, entry = _similar_prints(fingerprints(sums, size), index, radius)
-                    owner = np.searchsorted(begins, position, side="right") - 1
-                    candidates.update(zip(owner.tolist(), index.items[entry].tolist(), (position - index.offsets[entry]).tolist()))
-            for owner, number, position in candidates:
-                item, begin, end = items[number], int(begins[owner]), int(begins[owner] + counts[owner])
-                low, high = max(position, begin), min(position + item.n_words, end)
-                alike = _similarity(item, words[low:high], (ends - starts)[low:high], weights[number])
+            shingles, weights, counts = weighted_shingles(encoded[first:after])
+            stops = np.cumsum(counts)
+            at = np.flatnonzero(present[shingles & np.uint64(len(present) - 1)])
+            low, high = np.searchsorted(keys, shingles[at], "left"), np.searchsorted(keys, shingles[at], "right")
+            item = owners[np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())]
+            at = np.repeat(at, high - low)
+            text = np.searchsorted(stops, at, side="right")
+            inside = at + SHINGLE <= stops[text]
+            for one, number in sorted(set(zip(text[inside].tolist(), item[inside].tolist()))):
+                own = slice(stops[one] - counts[one], stops[one] - SHINGLE + 1)
+                alike, place = best_match(items[number], shingles[own], weights[own])
                 if alike >= threshold:
-                    found = (alike, begin - low)  # the earliest of equal matches
-                    best[first + owner, number] = max(best.get((first + owner, number), found), found)
-        ordered = sorted((row, number, -place, alike) for (row, number), (alike, place) in best.items())
-        sizes = np.bincount([match[0] for match in ordered], minlength=len(texts)) if ordered else np.zeros(len(texts), dtype=np.int64)
+                    matches.append((first + one, number, place, alike))
+        sizes = np.bincount(np.array([match[0] for match in matches], dtype=np.int64), minlength=len(texts))
         structs = pa.StructArray.from_arrays(
-            [item_ids.take(pa.array([items[match[1]].row for match in ordered], pa.int64())), pa.array([match[2] for match in ordered], pa.int64()),
-             pa.array([items[match[1]].n_words for match in ordered], pa.int64()), pa.array([match[3] for match in ordered], pa.float64())],
+            [item_ids.take(pa.array([items[match[1]].row for match in matches], pa.int64())), pa.array([match[2] for match in matches], pa.int64()),
+             pa.array([len(items[match[1]].places) + SHINGLE - 1 for match in matches], pa.int64()),
+             pa.array([match[3] for match in matches], pa.float64())],
             names=["item_id", "first_word", "n_words", "similarity"])
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), structs)
 

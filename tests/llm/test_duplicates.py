@@ -81,3 +81,22 @@ def test_leaks(spark):
                                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(row["doc_id"], leak["item_id"], leak["first_word"]) for row in found for leak in row["leaks"]} == {
         *((i, i, 30) for i in range(6)), (23, 4, 7)}
+
+
+@pytest.mark.parametrize("n_words", [32, 50, 64])
+def test_leaks_with_one_word_changed(spark, n_words):
+    rng = random.Random(n_words)
+    prose = lambda n: [f"w{rng.randint(0, 900)}" for _ in range(n)]
+    item = prose(n_words)
+    docs = {place: prose(20) + [*item[:place], "new", *item[place + 1:]] + prose(20) for place in range(n_words)}
+    found = decontamination.with_leaks(spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string"),
+                                       spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")).collect()
+
+    shingles = lambda words: {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    weigh = lambda found: sum(len("".join(shingle)) for shingle in found)
+    alike = lambda one, other: weigh(one & other) / weigh(one | other)
+    best = {i: max(alike(shingles(item), shingles(words[max(0, k):k + n_words])) for k in range(5 - n_words, len(words) - 4))
+            for i, words in docs.items()}
+    assert best[0] >= 0.8 and best[n_words - 1] >= 0.8
+    assert {row["doc_id"]: [(leak["first_word"], leak["similarity"]) for leak in row["leaks"]] for row in found} == {
+        i: [(20, similarity)] if similarity >= 0.8 else [] for i, similarity in best.items()}
