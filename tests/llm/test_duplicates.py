@@ -52,6 +52,28 @@ def test_repeated_line_runs(spark):
     assert "Python" not in plan._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_line_runs_of_any_length(spark):
+    rng = random.Random(9)
+    footer, tail = ["ten letter", "of a foote", "r in three"], ["a line of thirty letters in all", "one", "two"]
+    docs = [[f"own {i}", *footer, f"{i} end"] for i in range(3)] + [[f"other {i}", *tail, f"{i} last"] for i in range(2)]
+    docs += [[rng.choice(["", "}", "seven..", "twelve chars", "a line of more than twenty-five"]) for _ in range(rng.randint(1, 14))]
+             for _ in range(60)]
+    found = line_runs.remove_repeated_lines(spark.createDataFrame(
+        [(i, "\n".join(lines)) for i, lines in enumerate(docs)], "doc_id long, text string")).collect()
+    seen, expected = set(), {}
+    for i, lines in enumerate(docs):
+        gone = set()
+        for first in range(len(lines)):
+            for after in range(first + 1, len(lines) + 1):
+                run = tuple(lines[first:after])
+                if sum(map(len, run)) >= 25:
+                    gone |= set(range(first, after)) if run in seen else set()
+                    seen.add(run)
+        expected[i] = "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    assert [expected[i] for i in (1, 4)] == ["own 1\n1 end", "other 1\n1 last"]
+    assert {row["doc_id"]: row["text"] for row in found} == expected
+
+
 def test_near_duplicates(spark, rows, scratch_dir):
     sets = {}
     for i, text, _ in rows:
