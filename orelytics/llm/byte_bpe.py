@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -21,10 +22,13 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
+from orelytics.llm.batches import with_text_columns
 from orelytics.llm.splitting import PieceCache, encode_texts
 from orelytics.sources.tables import read_table
 
+TOKENS = StructType([StructField("ids", ArrayType(IntegerType())), StructField("ends", ArrayType(IntegerType()))])
 # Splits nothing: pieces arrive already split.
 _WHOLE = r"(?s:.+)"
 
@@ -54,46 +58,49 @@ def _lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), pa.array(values))
 
 
+def _encoded(texts: list[str], vocabulary: bytes) -> pa.StructArray:
+    ids, sizes = encode_texts(texts, _pieces(vocabulary))
+    _, begins = _token_bytes(vocabulary)
+    upto = np.concatenate([[0], np.cumsum(np.diff(begins)[ids])])
+    first = np.cumsum(sizes) - sizes
+    ends = (upto[1:] - np.repeat(upto[first], sizes)).astype(np.int32)
+    return pa.StructArray.from_arrays([_lists(ids, sizes), _lists(ends, sizes)], names=TOKENS.names)
+
+
 def with_tokens(docs: DataFrame, rank_file: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
     """Add a struct column: ``ids``, and ``ends``, the byte offset in the UTF-8
     text at which each token ends."""
     vocabulary = Path(rank_file).read_bytes()
+    return with_text_columns(docs, text_col, StructType([StructField(tokens_col, TOKENS)]),
+                             lambda: lambda rows, texts: [_encoded(texts, vocabulary)])
 
-    @F.arrow_udf("struct<ids: array<int>, ends: array<int>>")
-    def encode(texts: pa.Array) -> pa.Array:
-        ids, sizes = encode_texts([text or "" for text in texts.to_pylist()], _pieces(vocabulary))
-        _, begins = _token_bytes(vocabulary)
-        upto = np.concatenate([[0], np.cumsum(np.diff(begins)[ids])])
-        before = upto[np.concatenate([[0], np.cumsum(sizes)[:-1]])] if len(sizes) else upto[:0]
-        ends = (upto[1:] - np.repeat(before, sizes)).astype(np.int32)
-        return pa.StructArray.from_arrays([_lists(ids, sizes), _lists(ends, sizes)], names=["ids", "ends"])
 
-    return docs.withColumn(tokens_col, encode(F.col(text_col)))
+def _decoded(tokens: pa.StructArray, vocabulary: bytes) -> Iterator[bytes]:
+    data, begins = _token_bytes(vocabulary)
+    ids_of, ends_of = tokens.field("ids"), tokens.field("ends")
+    for row in range(len(tokens)):
+        ids, ends = ids_of[row].values, ends_of[row].values
+        if not ids:
+            yield b""
+            continue
+        ids, ends = ids.to_numpy(), ends.to_numpy()
+        starts = np.concatenate([[0], ends[:-1]])
+        source = np.repeat(begins[ids] - starts, ends - starts)
+        source += np.arange(len(source))
+        yield data[source].tobytes()
 
 
 def with_decoded(docs: DataFrame, rank_file: str, tokens_col: str = "tokens", out_col: str = "decoded") -> DataFrame:
     """Add the bytes that a column written by :func:`with_tokens` stands for.
 
-    The kept offsets say where each token's bytes go, so all tokens of a batch
+    The kept offsets say where each token's bytes go, so all tokens of a text
     are copied in one indexed read of the vocabulary.
     """
     vocabulary = Path(rank_file).read_bytes()
 
     @F.arrow_udf("binary")
     def decode(tokens: pa.Array) -> pa.Array:
-        data, begins = _token_bytes(vocabulary)
-        out = []
-        ids_of, ends_of = tokens.field("ids"), tokens.field("ends")
-        for row in range(len(tokens)):
-            ids, ends = ids_of[row].values.to_numpy(), ends_of[row].values.to_numpy()
-            if not len(ids):
-                out.append(b"")
-                continue
-            starts = np.concatenate([[0], ends[:-1]])
-            source = np.repeat(begins[ids] - starts, ends - starts)
-            source += np.arange(len(source))
-            out.append(data[source].tobytes())
-        return pa.array(out, type=pa.binary())
+        return pa.array(_decoded(tokens, vocabulary), type=pa.binary())
 
     return docs.withColumn(out_col, decode(F.col(tokens_col)))
 

@@ -71,7 +71,7 @@ def unpack(data: bytes, count: int, bits: int) -> np.ndarray:
     return lanes.reshape(-1)[:count]
 
 
-def _byte_letters() -> dict[int, int]:
+def byte_letters() -> dict[int, int]:
     """The letter that byte-level tokenizers write for each byte: itself if it
     is printable in Latin-1, else the next one from code point 256 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
@@ -80,10 +80,10 @@ def _byte_letters() -> dict[int, int]:
 
 
 @lru_cache(maxsize=2)
-def _pieces(tokenizer_json: str) -> PieceCache:
+def tokenizer_pieces(tokenizer_json: str) -> PieceCache:
     from tokenizers import Tokenizer
 
-    model, letters = Tokenizer.from_str(tokenizer_json).model, _byte_letters()
+    model, letters = Tokenizer.from_str(tokenizer_json).model, byte_letters()
 
     def merge(pieces: list[str]) -> list[list[int]]:
         # Pieces are split already, so they go straight to the tokenizer's model.
@@ -114,7 +114,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, id_col: s
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, block, position = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            ids, sizes = encode_texts([text or "" for text in batch.column(1).to_pylist()], _pieces(tokenizer_json))
+            ids, sizes = encode_texts([text or "" for text in batch.column(1).to_pylist()], tokenizer_pieces(tokenizer_json))
             closes = np.cumsum(sizes)
             ids = np.insert(ids, closes, end_id)
             sizes = sizes + 1

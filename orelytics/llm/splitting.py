@@ -14,12 +14,12 @@ lookup then tells which characters begin a piece.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import cache
 from itertools import chain
 
 import numpy as np
+import tiktoken
 
 from orelytics.llm.words import BYTE_BASE, stretch_hashes
 
@@ -55,18 +55,22 @@ def _step(symbol: int, state: int) -> tuple[int, bool]:
     return run, state != run and (state != AFTER_SPACE or symbol == BLANK)
 
 
+def _members(character_class: str) -> np.ndarray:
+    """Code points of a regular-expression class such as ``\\p{L}``, as the
+    tokenizer library knows them; Python's own Unicode tables may be older."""
+    library = tiktoken.Encoding("class", pat_str=f"{character_class}+", mergeable_ranks={bytes([i]): i for i in range(256)}, special_tokens={})
+    characters = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x110000))))
+    return np.frombuffer(bytes(library.encode_ordinary(characters)).decode().encode("utf-32-le"), dtype=np.uint32)
+
+
 @cache
 def _tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Class of each code point; begins[symbol * 8 + state]; the composition
     table of all reachable transition functions, and what they do to a state.
     Function ``i`` below 9 is that of symbol ``i``."""
     classes = np.full(0x110000, OTHER, dtype=np.uint8)
-    for code in range(0x110000):
-        kind = unicodedata.category(chr(code))[0]
-        if kind == "L":
-            classes[code] = LETTER
-        elif kind == "N":
-            classes[code] = NUMBER
+    classes[_members(r"\p{L}")] = LETTER
+    classes[_members(r"\p{N}")] = NUMBER
     classes[WHITE_SPACE] = BLANK
     begins = np.array([_step(symbol, state)[1] for symbol in range(9) for state in range(8)])
     functions = [tuple(_step(symbol, state)[0] for state in range(8)) for symbol in range(9)]
@@ -162,10 +166,10 @@ class PieceCache:
 
     ``merge`` gives the ids of each piece of a list; it runs once per distinct
     piece. Everything else is arrays, about 30 bytes a piece, and the cache
-    starts anew when it holds ``limit`` pieces.
+    starts anew when it holds ``limit`` pieces or four times as many ids.
     """
 
-    def __init__(self, merge: Callable[[list[str]], list[list[int]]], limit: int = 3_000_000):
+    def __init__(self, merge: Callable[[list[str]], list[list[int]]], limit: int = 1_000_000):
         self.merge, self.limit = merge, limit
         self._clear()
 
@@ -177,7 +181,7 @@ class PieceCache:
     def look_up(self, hashes: np.ndarray, piece_at: Callable[[int], str]) -> np.ndarray:
         """Where the ids of pieces lie in ``self.ids``, for ascending distinct
         hashes; ``piece_at(i)`` is the piece with the i-th of them."""
-        if len(self.hashes) + len(hashes) > self.limit:
+        if len(self.hashes) + len(hashes) > self.limit or self.used > 4 * self.limit:
             self._clear()
         at = np.searchsorted(self.hashes, hashes)
         new = np.ones(len(hashes), dtype=bool)
