@@ -110,11 +110,12 @@ def merge_dimension(target: DataFrame, source: DataFrame, key: str, id_col: str,
     return j.select(*out)
 
 
-def signed_legs(transfers: DataFrame, source: str, dest: str, amount: str, key: str) -> DataFrame:
-    """Each transfer as two legs: minus from the source, plus to the destination."""
-    return transfers.select(F.explode(F.array(
+def signed_legs(transfers: DataFrame, source: str, dest: str, amount: str, key: str, keep: list[str] | None = None) -> DataFrame:
+    """Each transfer as two legs: minus from the source, plus to the
+    destination. Columns in ``keep`` stay beside them."""
+    return transfers.select(*(keep or []), F.explode(F.array(
         F.struct(F.col(source).alias(key), (-F.col(amount)).alias("delta")),
-        F.struct(F.col(dest).alias(key), F.col(amount).alias("delta")))).alias("leg")).select("leg.*")
+        F.struct(F.col(dest).alias(key), F.col(amount).alias("delta")))).alias("leg")).select(*(keep or []), "leg.*")
 
 
 def apply_transfers(balances: DataFrame, transfers: DataFrame, key: str, balance: str,
