@@ -24,7 +24,7 @@ import numpy as np
 JOINING = 128
 # Share of the documents that the patterns should take. The others have about
 # the same mix of lengths, so long ones find short ones to go with them.
-FITTED = 0.8
+FITTED = 0.5
 # Fits at most; what they leave is packed all the same.
 FITS = 12
 
@@ -80,6 +80,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         taken = np.bincount(patterns[active].ravel(), weights=np.repeat(counts[active], 3), minlength=size + 1)
         error = present * (histogram - taken)
         gain = error[patterns].sum(axis=1)
+        gain /= np.sqrt((patterns > 0).sum(axis=1))
         gain[active] = 0
         best = np.argsort(-gain, kind="stable")[: 50 * JOINING]
         used, joining = np.zeros(size + 1, dtype=bool), []

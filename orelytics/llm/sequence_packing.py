@@ -38,6 +38,9 @@ from orelytics.llm.splitting import encode_texts
 from orelytics.session import run_dir
 from orelytics.sources.tables import read_table
 
+# Counts per task and length that are sent to every task: 20 bytes each.
+BROADCAST_ROWS = 1_000_000
+
 
 def cut(sizes: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Pieces of documents with these numbers of ids: document, number in it,
@@ -88,9 +91,10 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, path: str, length: in
     write_pieces(docs, tokenizer_file, path, length, end_id, id_col, text_col)
     pieces = docs.sparkSession.read.parquet(path)
     counts = pieces.groupBy("length", "part").agg(F.count(F.lit(1)).alias("n"))
-    histogram = np.zeros(length + 1, dtype=np.int64)
-    for row in counts.groupBy("length").agg(F.sum("n").alias("n")).collect():  # `length` rows at most
+    histogram, offsets = np.zeros(length + 1, dtype=np.int64), 0
+    for row in counts.groupBy("length").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("parts")).collect():  # `length` rows at most
         histogram[row.length] = row.n
+        offsets += row.parts
     slots = plan_slots(histogram)
 
     @F.arrow_udf("struct<sequence_id: bigint, offset: bigint>")
@@ -101,6 +105,8 @@ def packed_sequences(docs: DataFrame, tokenizer_file: str, path: str, length: in
     # One row per task and length, ordered within a length.
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     before = counts.select("length", "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    if offsets <= BROADCAST_ROWS:  # else the pieces are shuffled to them
+        before = F.broadcast(before)
     return (pieces.join(before, ["length", "part"])
             .select("id", "piece", "start", "length", "ids", place("length", F.col("before") + F.col("place")).alias("to"))
             .select("id", "piece", "start", "length", "ids", "to.sequence_id", "to.offset"))
