@@ -6,10 +6,18 @@ its cost is a scan and a shuffle of distinct values, never of raw rows.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from orelytics.session import run_dir
+
+# Rows that are tried first when column sets are searched. They can only rule
+# sets out, so their number changes the run time and never the result.
+TRIED_ROWS = 50_000
+
 
 def _correlation(x: Column, y: Column) -> Column:
     """Pearson correlation over rows where both are known; NULL if either is constant."""
@@ -58,3 +66,69 @@ def dependency(df: DataFrame, a: str, b: str) -> DataFrame:
     per_a = pairs.groupBy(a).agg(F.count(F.lit(1)).alias("bs"), F.sum("n").alias("rows"))
     return per_a.agg(F.coalesce(F.sum("bs"), F.lit(0)).alias("distinct_pairs"),
                      (F.sum(F.when(F.col("bs") == 1, F.col("rows")).otherwise(0)) / F.sum("rows")).alias("dependency"))
+
+
+def exact_percentiles(values: DataFrame, key: str, value: str, fractions: dict[str, float]) -> DataFrame:
+    """Exact percentiles with linear interpolation for each ``key``, in columns
+    named by ``fractions``, beside ``filled`` (non-null values), ``min_value`` and
+    ``max_value``.
+
+    Distinct values are counted and range-partitioned, and only the partitions
+    that hold a wanted rank are ranked inside. No task holds more than its share of
+    a key's values, however many of them are distinct.
+    """
+    spark = values.sparkSession
+    path = run_dir(spark, "value-counts")
+    (values.where(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("n"))
+     .repartitionByRange(key, value).withColumn("part", F.spark_partition_id()).write.parquet(path))
+    counts = spark.read.parquet(path)
+    parts = counts.groupBy(key, "part").agg(F.sum("n").alias("held"))  # one row per key and partition
+    before = W.partitionBy(key).orderBy("part").rowsBetween(W.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("held").over(before), F.lit(0)))
+    totals = counts.groupBy(key).agg(F.sum("n").alias("filled"), F.min(value).alias("min_value"), F.max(value).alias("max_value"))
+    ranks = totals.select(key, F.explode(F.array(*[F.struct(F.lit(name).alias("name"), (F.lit(share) * (F.col("filled") - 1)).alias("rank"))
+                                                   for name, share in fractions.items()])).alias("want")).select(key, "want.*")
+    ranks = ranks.select(key, "name", "rank", F.explode(F.array_distinct(F.array(F.floor("rank"), F.ceil("rank")))).alias("at"))
+    wanted = ranks.join(parts, key).where((F.col("at") >= F.col("before")) & (F.col("at") < F.col("before") + F.col("held")))
+
+    inside = W.partitionBy(key, "part").orderBy(value).rowsBetween(W.unboundedPreceding, 0)
+    ranked = (counts.join(wanted.select(key, "part", "before").distinct(), [key, "part"])
+              .withColumn("upto", F.col("before") + F.sum("n").over(inside)).select(key, "part", value, "n", "upto"))
+    found = (wanted.join(ranked, [key, "part"]).where((F.col("at") < F.col("upto")) & (F.col("at") >= F.col("upto") - F.col("n")))
+             .groupBy(key, "name").agg((F.min(value) + (F.max(value) - F.min(value)) * (F.max("rank") - F.floor(F.max("rank")))).alias("found")))
+    wide = found.groupBy(key).pivot("name", list(fractions)).agg(F.first("found"))
+    return totals.join(wide, key)
+
+
+def _combinations(df: DataFrame, target: str, candidates: list[str], sets: list[tuple[str, ...]]) -> DataFrame:
+    """Per column set (its place in ``sets``): distinct combinations of values, and
+    whether one of them occurs with different targets. NULL is a value."""
+    keyed = df.select(F.col(target).alias("_target"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("set"), *[(F.col(c) if c in columns else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in candidates])
+        for i, columns in enumerate(sets)])).alias("key")).select("_target", "key.*")
+    mixed = (F.min("_target") != F.max("_target")) | ((F.count("_target") > 0) & (F.count("_target") < F.count(F.lit(1))))
+    return (keyed.groupBy("set", *candidates).agg(F.coalesce(mixed, F.lit(False)).alias("mixed"))
+            .groupBy("set").agg(F.count(F.lit(1)).alias("combinations"), F.max("mixed").alias("mixed")))
+
+
+def determining_sets(df: DataFrame, target: str, candidates: list[str]) -> list[tuple[tuple[str, ...], int]]:
+    """All minimal sets of ``candidates`` that determine ``target``: no two rows
+    agree in the whole set and differ in the target. Each comes with its
+    number of distinct combinations.
+
+    Two rows are enough to rule a set out, so :data:`TRIED_ROWS` rows are looked at
+    first. The sets left are checked on all rows, small ones first; one that
+    contains a set already found is never checked.
+    """
+    candidates = sorted(candidates)
+    sets = [columns for size in range(1, len(candidates) + 1) for columns in combinations(candidates, size)]
+    tried = _combinations(df.select(target, *candidates).limit(TRIED_ROWS), target, candidates, sets)
+    ruled_out = {sets[row.set] for row in tried.where("mixed").collect()}
+    found: list[tuple[tuple[str, ...], int]] = []
+    for size in range(1, len(candidates) + 1):
+        left = [columns for columns in sets if len(columns) == size and columns not in ruled_out
+                and not any(set(smaller) <= set(columns) for smaller, _ in found)]
+        if left:
+            checked = _combinations(df, target, candidates, left).where("NOT mixed").collect()
+            found += [(left[row.set], row.combinations) for row in checked]
+    return found
