@@ -22,7 +22,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
 from orelytics.llm.batches import with_text_columns
 from orelytics.llm.splitting import PieceCache, encode_texts
@@ -67,12 +67,20 @@ def _encoded(texts: list[str], vocabulary: bytes) -> pa.StructArray:
     return pa.StructArray.from_arrays([_lists(ids, sizes), _lists(ends, sizes)], names=TOKENS.names)
 
 
-def with_tokens(docs: DataFrame, rank_file: str, text_col: str = "text", tokens_col: str = "tokens") -> DataFrame:
+def with_tokens(docs: DataFrame, rank_file: str, text_col: str = "text", tokens_col: str = "tokens",
+                decoded_col: str | None = None) -> DataFrame:
     """Add a struct column: ``ids``, and ``ends``, the byte offset in the UTF-8
-    text at which each token ends."""
+    text at which each token ends. ``decoded_col`` asks for a column with the bytes
+    that the ids stand for as well, as :func:`with_decoded` gives it, made while a
+    text's ids are at hand."""
     vocabulary = Path(rank_file).read_bytes()
-    return with_text_columns(docs, text_col, StructType([StructField(tokens_col, TOKENS)]),
-                             lambda: lambda rows, texts: [_encoded(texts, vocabulary)])
+    added = [StructField(tokens_col, TOKENS)] + ([StructField(decoded_col, BinaryType())] if decoded_col else [])
+
+    def encode(rows: pa.RecordBatch, texts: list[str]) -> list[pa.Array]:
+        tokens = _encoded(texts, vocabulary)
+        return [tokens, pa.array(_decoded(tokens, vocabulary), type=pa.binary())] if decoded_col else [tokens]
+
+    return with_text_columns(docs, text_col, StructType(added), lambda: encode)
 
 
 def _decoded(tokens: pa.StructArray, vocabulary: bytes) -> Iterator[bytes]:
@@ -110,7 +118,7 @@ def document_tokens(spark: SparkSession, base_dir: str, rank_file: str | None =
     the ids and of the decoded bytes, one row per document."""
     rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
-    encoded = with_decoded(with_tokens(docs, rank_file).drop("text"), rank_file)
+    encoded = with_tokens(docs, rank_file, decoded_col="decoded")
     return encoded.select(
         "doc_id",
         F.size("tokens.ids").cast("long").alias("n_tokens"),

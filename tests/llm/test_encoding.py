@@ -42,6 +42,8 @@ def test_bpe_equals_library_and_decodes(docs):
         text = row["text"] or ""
         assert row["tokens"]["ids"] == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode() and row["ids"] == "kept"
+    at_once = byte_bpe.with_tokens(docs, path, decoded_col="decoded").collect()
+    assert {r["doc_id"]: r["decoded"] for r in at_once} == {r["doc_id"]: r["decoded"] for r in rows}
     assert len(rows) == len(TEXTS) and byte_bpe.with_tokens(docs.limit(0), path).count() == 0
 
 
