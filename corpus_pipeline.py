@@ -45,7 +45,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 def encode(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
     rank_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    encoded = byte_bpe.with_decoded(byte_bpe.with_tokens(docs, rank_file), rank_file)
+    encoded = byte_bpe.with_tokens(docs, rank_file, decoded_col="decoded")
     return encoded.select("doc_id", "lang", "source", F.col("tokens.ids").alias("token_ids"),
                           (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("decodes"))
 
