@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orelytics.llm.columns import sets_aside
 from orelytics.llm.words import chunks, hash_words, window_hashes, word_spans
 from orelytics.sources.tables import read_table
 
@@ -146,6 +147,7 @@ def with_leaks(docs: DataFrame, items: DataFrame, text_col: str = "text", out_co
     return docs.withColumn(out_col, F.concat(*found))
 
 
+@sets_aside("_leaks")
 def without_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item."""
     return with_leaks(docs, items, out_col="_leaks").where(F.size("_leaks") == 0).drop("_leaks")

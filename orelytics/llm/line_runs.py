@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orelytics.llm.columns import let
+from orelytics.llm.columns import let, sets_aside
 from orelytics.sources.tables import read_table
 
 # A stretch is coded by its first line, shifted by so many bits, and its last line.
@@ -89,6 +89,7 @@ def _covered(copies: Column) -> Column:
     return F.flatten(F.transform(copies, added))
 
 
+@sets_aside("_id", "_key", "_text_key", "_firsts", "_left")
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 25, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Replace the text by what is left of it, and add ``n_lines`` and
     ``n_removed_lines``."""

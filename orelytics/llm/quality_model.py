@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orelytics.llm.columns import sets_aside
 from orelytics.llm.words import chunks, hash_words, window_hashes, word_spans
 from orelytics.session import run_dir
 from orelytics.sources.tables import read_table
@@ -187,6 +188,7 @@ def learn(docs: DataFrame, labels: DataFrame, path: str) -> tuple[QualityModel,
     return fit(labelled.where("fold < 2"), labelled.where("fold = 3")), described
 
 
+@sets_aside("statistics", "_score")
 def good_documents(docs: DataFrame, labels: DataFrame, path: str, least: float = 0.7) -> DataFrame:
     """The documents that score at least ``least``."""
     model, _ = learn(docs, labels, path)

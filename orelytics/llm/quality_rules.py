@@ -16,7 +16,7 @@ import time
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orelytics.llm.columns import BLANKS, let, split_words
+from orelytics.llm.columns import BLANKS, let, sets_aside, split_words
 from orelytics.sources.tables import read_table
 
 SYMBOLS = "#*$%&|<>"
@@ -59,6 +59,7 @@ def _repeated_words(words: Column) -> Column:
         let(F.transform(words, lambda word: F.xxhash64(word)), windows_of)).cast("long")
 
 
+@sets_aside("_words")
 def with_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``."""
     text = F.coalesce(F.col(text_col), F.lit(""))

@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orelytics.llm.columns import sets_aside
 from orelytics.llm.words import chunks, hash_words, window_hashes, word_spans
 from orelytics.sources.tables import read_table
 
@@ -87,6 +88,7 @@ def _occurring_once(rows: DataFrame, value: str, out: str) -> DataFrame:
             .groupBy("_id").agg(F.collect_list(value).alias(out)))
 
 
+@sets_aside("_id", "_own_anchors", "_own_windows", "_result")
 def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Add ``n_words``, ``n_removed`` and ``kept_text`` (the words left, one
     space between them)."""

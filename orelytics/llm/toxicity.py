@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orelytics.llm.columns import sets_aside
 from orelytics.llm.words import PUNCTUATION, chunks, hash_words, mix, word_spans
 from orelytics.sources.tables import read_table
 
@@ -155,6 +156,7 @@ def fit(words: np.ndarray, sizes: np.ndarray, toxic: np.ndarray, max_features: i
     return SeverityModel(known[chosen], weights, thresholds)
 
 
+@sets_aside("_judged")
 def with_severity(docs: DataFrame, model: SeverityModel, text: Column) -> DataFrame:
     """Add ``severity`` (expected grade) and ``toxic`` (more likely than not)."""
     possible = np.zeros(1 << 16, dtype=bool)  # low bits of the known features' hashes
