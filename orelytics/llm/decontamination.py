@@ -1,26 +1,34 @@
 """Search for benchmark items inside training documents.
 
-Texts are compared by their five-word shingles, weighted by length. A stretch
-of a document that is ``threshold`` similar to an item holds at least that
-share of the item's weight. So of any shingles that weigh more than the rest,
-it holds at least one unchanged. Each item is looked up by its heaviest such
-shingles, its seeds; no similar stretch is missed.
+Texts are compared by their five-word shingles, weighted by length. A SimHash
+fingerprint stands for several shingles in a row: each of its 64 bits is the
+weighted vote of their hashes. An item is fingerprinted window by window, and
+so is every place of a document.
 
-Where a seed is found, the item is compared exactly with every stretch of the
+A stretch of a document that is ``threshold`` similar to an item has lost at
+most the rest of the item's weight. Each item's windows are as long as they can
+be while such a loss can't touch all of them: one is left unchanged, and its
+fingerprint with it. Fingerprints are looked up by blocks of their bits. Two
+that differ in at most ``RADIUS`` bits agree in one of ``RADIUS + 1`` blocks, so
+all of them are found.
+
+Where one is found, the item is compared exactly with every stretch of the
 document that has as many words, or fewer at the document's ends. The highest
 similarity must reach ``threshold``.
 
 Items travel to the tasks in blocks of at most ``block_items``; documents are
 never shuffled.
 
-Defined results: items of fewer than five words are not searched for. NULL or
-empty texts hold no items. An item found several times in a document is
-reported once, where it matches best; ``first_word`` is where the whole item
-would lie, judged by a shingle that both have. Repeated rows are reported each.
+Defined results: an item of one to four words is found where a text holds just
+these words in a row. NULL or empty texts hold no items, and such items are in
+no text. An item found several times in a document is reported once, where it
+matches best; ``first_word`` is where the whole item would lie, judged by a
+shingle that both have. Repeated rows are reported each.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,13 +41,16 @@ from orelytics.llm.words import chunks, hash_words, window_hashes, word_spans
 from orelytics.sources.tables import read_table
 
 SHINGLE = 5
+# Most bits in which a document's fingerprint may differ from an item's.
+RADIUS = 2
+# Fingerprints of a document are made for so many places at once.
+PLACES = 1 << 14
 
 
 @dataclass
 class Item:
     """A benchmark item: its distinct shingles in order, their weights, and
     the places of each, which are ``places[first:first + copies]``."""
-    row: int
     shingles: np.ndarray
     weights: np.ndarray
     first: np.ndarray
@@ -47,25 +58,83 @@ class Item:
     places: np.ndarray
 
 
-def weighted_shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and length of every five words in a row, also across texts, and
-    how many words each text has."""
-    data, starts, ends, counts = word_spans(texts)
-    upto = np.concatenate([[0], np.cumsum(ends - starts)])
-    return window_hashes(hash_words(data, starts, ends), SHINGLE), upto[SHINGLE:] - upto[:-SHINGLE], counts
+def weighted_shingles(words: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and length of every five words in a row, also across texts."""
+    upto = np.concatenate([[0], np.cumsum(lengths)])
+    return window_hashes(words, SHINGLE), upto[SHINGLE:] - upto[:-SHINGLE]
 
 
-def read_item(row: int, text: bytes) -> Item:
-    hashes, weights, _ = weighted_shingles([text])
+def read_item(words: np.ndarray, lengths: np.ndarray) -> Item:
+    hashes, weights = weighted_shingles(words, lengths)
     shingles, first, copies = np.unique(hashes, return_index=True, return_counts=True)
-    return Item(row, shingles, weights[first], np.cumsum(copies) - copies, copies, np.argsort(hashes, kind="stable"))
+    return Item(shingles, weights[first], np.cumsum(copies) - copies, copies, np.argsort(hashes, kind="stable"))
+
+
+def fingerprints(shingles: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of every ``size`` shingles in a row; ``size`` is a power of two."""
+    heaviest = np.iinfo(np.int16).max // size
+    votes = np.unpackbits(shingles.view(np.uint8).reshape(-1, 8), axis=1).astype(np.int16) * 2 - 1
+    votes *= np.minimum(weights, heaviest).astype(np.int16)[:, None]
+    width = 1
+    while width < size:
+        votes = votes[:-width] + votes[width:]
+        width *= 2
+    return np.packbits(votes > 0, axis=1).view(np.uint64).ravel()
+
+
+def window_size(item: Item, threshold: float) -> int:
+    """The longest windows (in shingles) of which one is unchanged in
+    everything that is ``threshold`` similar to the item."""
+    # A shingle's weight is lost once, wherever its copies stand.
+    shares = np.empty(len(item.places))
+    shares[item.places] = np.repeat(item.weights / item.copies, item.copies)
+
+    def least_loss(size: int) -> float:
+        """The least weight that has a part in every window."""
+        loss: list[float] = []
+        for place, share in enumerate(shares.tolist()):
+            loss.append(share + (min(loss[place - size:]) if place >= size else 0))
+        return min(loss[-size:])
+
+    size = 1
+    while 2 * size <= len(shares) and least_loss(2 * size) > (1 - threshold) * shares.sum() * (1 + 1e-9):
+        size *= 2
+    return size
 
 
-def seeds(item: Item, threshold: float) -> np.ndarray:
-    """The fewest shingles without which nothing is ``threshold`` similar to the item."""
-    order = np.argsort(-item.weights, kind="stable")
-    rest = item.weights.sum() - np.cumsum(item.weights[order])
-    return item.shingles[order[:1 + np.count_nonzero(rest / item.weights.sum() >= threshold)]]
+class Fingerprints:
+    """Fingerprints of items' windows of one size, found by blocks of their bits."""
+
+    def __init__(self, size: int, values: np.ndarray, owners: np.ndarray) -> None:
+        self.size, self.blocks = size, []
+        edges = [64 * i // (RADIUS + 1) for i in range(RADIUS + 2)]
+        for low, high in zip(edges, edges[1:]):
+            shift, mask = np.uint64(low), np.uint64((1 << high - low) - 1)
+            keys = values >> shift & mask
+            order = np.argsort(keys, kind="stable")
+            present = np.zeros(1 << min(high - low, 22), dtype=bool)
+            present[keys & np.uint64(len(present) - 1)] = True
+            self.blocks.append((shift, mask, present, keys[order], values[order], owners[order]))
+
+    def near(self, shingles: np.ndarray, weights: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places whose fingerprints are within the radius of an item's, and the items."""
+        for first in range(0, len(shingles) - self.size + 1, PLACES):
+            part = slice(first, first + PLACES + self.size - 1)
+            own = fingerprints(shingles[part], weights[part], self.size)
+            for shift, mask, present, keys, values, owners in self.blocks:
+                block = own >> shift & mask
+                at = np.flatnonzero(present[block & np.uint64(len(present) - 1)])
+                at, found = equal_keys(keys, block[at], at)
+                near = np.bitwise_count(own[at] ^ values[found]) <= RADIUS
+                yield first + at[near], owners[found[near]]
+
+
+def equal_keys(keys: np.ndarray, wanted: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each equal pair of a wanted key and one of the sorted ``keys``: the
+    wanted key's entry of ``at`` and the other's position."""
+    low, high = np.searchsorted(keys, wanted, "left"), np.searchsorted(keys, wanted, "right")
+    counts = high - low
+    return np.repeat(at, counts), np.repeat(low - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
 
 
 def best_match(item: Item, shingles: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
@@ -98,37 +167,65 @@ def best_match(item: Item, shingles: np.ndarray, weights: np.ndarray) -> tuple[f
 
 def leaks(text: Column, item_ids: pa.Array, item_texts: list[bytes], id_sql: str, threshold: float = 0.8) -> Column:
     """The items that a text holds, as an array of structs."""
-    items = [item for item in (read_item(row, one) for row, one in enumerate(item_texts)) if len(item.places)]
-    found = [seeds(item, threshold) for item in items]
-    keys = np.concatenate([np.zeros(0, dtype=np.uint64), *found])
-    order = np.argsort(keys, kind="stable")
-    keys, owners = keys[order], np.repeat(np.arange(len(items)), [len(one) for one in found])[order]
-    present = np.zeros(1 << 20, dtype=bool)
-    present[keys & np.uint64(len(present) - 1)] = True
+    items: list[Item] = []
+    rows, n_words = [], []
+    windows: dict[int, list[tuple[np.ndarray, int]]] = {}
+    phrases: dict[int, list[tuple[int, int]]] = {}
+    for row, one in enumerate(item_texts):
+        data, starts, ends, _ = word_spans([one])
+        words = hash_words(data, starts, ends)
+        if not len(words):
+            continue
+        item = read_item(words, ends - starts)
+        if len(words) < SHINGLE:
+            phrases.setdefault(len(words), []).append((int(window_hashes(words, len(words))[0]), len(items)))
+        else:
+            size = window_size(item, threshold)
+            windows.setdefault(size, []).append((fingerprints(*weighted_shingles(words, ends - starts), size), len(items)))
+        items.append(item)
+        rows.append(row)
+        n_words.append(len(words))
+    indexes = [Fingerprints(size, np.concatenate([values for values, _ in found]), np.repeat([item for _, item in found], [len(values) for values, _ in found]))
+               for size, found in windows.items()]
+    exact = {size: (np.array([key for key, _ in sorted(found)], dtype=np.uint64), np.array([item for _, item in sorted(found)]))
+             for size, found in phrases.items()}
 
     @F.arrow_udf(f"array<struct<item_id: {id_sql}, first_word: bigint, n_words: bigint, similarity: double>>")
     def search(texts: pa.Array) -> pa.Array:
         encoded = [value or b"" for value in texts.cast(pa.binary()).to_pylist()]
         matches = []
         for first, after in chunks(encoded):
-            shingles, weights, counts = weighted_shingles(encoded[first:after])
-            stops = np.cumsum(counts)
-            at = np.flatnonzero(present[shingles & np.uint64(len(present) - 1)])
-            low, high = np.searchsorted(keys, shingles[at], "left"), np.searchsorted(keys, shingles[at], "right")
-            item = owners[np.repeat(low - np.cumsum(high - low) + high - low, high - low) + np.arange((high - low).sum())]
-            at = np.repeat(at, high - low)
-            text = np.searchsorted(stops, at, side="right")
-            inside = at + SHINGLE <= stops[text]
-            for one, number in sorted(set(zip(text[inside].tolist(), item[inside].tolist()))):
+            data, starts, ends, counts = word_spans(encoded[first:after])
+            words, stops = hash_words(data, starts, ends), np.cumsum(counts)
+            shingles, weights = weighted_shingles(words, ends - starts)
+
+            def within(at: np.ndarray, item: np.ndarray, size: int) -> Iterator[tuple[int, int, int]]:
+                """Text, item and place of what lies inside one text."""
+                text = np.searchsorted(stops, at, side="right")
+                inside = at + size <= stops[text]
+                return zip(text[inside].tolist(), item[inside].tolist(), (at - stops[text] + counts[text])[inside].tolist())
+
+            found = set()
+            for index in indexes:
+                for at, item in index.near(shingles, weights):
+                    found |= {(one, number) for one, number, _ in within(at, item, index.size + SHINGLE - 1)}
+            for one, number in found:
                 own = slice(stops[one] - counts[one], stops[one] - SHINGLE + 1)
                 alike, place = best_match(items[number], shingles[own], weights[own])
                 if alike >= threshold:
                     matches.append((first + one, number, place, alike))
+            for size, (keys, owners) in exact.items():
+                hashes = window_hashes(words, size)
+                at, key = equal_keys(keys, hashes, np.arange(len(hashes)))
+                places: dict[tuple[int, int], int] = {}
+                for one, number, place in within(at, owners[key], size):
+                    places.setdefault((one, number), place)
+                matches += [(first + one, number, place, 1.0) for (one, number), place in places.items()]
+        matches.sort()
         sizes = np.bincount(np.array([match[0] for match in matches], dtype=np.int64), minlength=len(texts))
         structs = pa.StructArray.from_arrays(
-            [item_ids.take(pa.array([items[match[1]].row for match in matches], pa.int64())), pa.array([match[2] for match in matches], pa.int64()),
-             pa.array([len(items[match[1]].places) + SHINGLE - 1 for match in matches], pa.int64()),
-             pa.array([match[3] for match in matches], pa.float64())],
+            [item_ids.take(pa.array([rows[match[1]] for match in matches], pa.int64())), pa.array([match[2] for match in matches], pa.int64()),
+             pa.array([n_words[match[1]] for match in matches], pa.int64()), pa.array([match[3] for match in matches], pa.float64())],
             names=["item_id", "first_word", "n_words", "similarity"])
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)), structs)
 

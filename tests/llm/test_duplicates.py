@@ -94,7 +94,7 @@ def test_near_duplicates(spark, rows, scratch_dir):
 def test_leaks(spark):
     rng = random.Random(3)
     prose = lambda n: " ".join(f"w{rng.randint(0, 900)}" for _ in range(n))
-    items = [(i, prose(n)) for i, n in enumerate((5, 9, 16, 40, 59, 200))] + [(6, None), (7, "too short")]
+    items = [(i, prose(n)) for i, n in enumerate((5, 9, 16, 40, 59, 200))] + [(6, None), (7, "too short"), (8, "")]
     docs = [(i, f"{prose(30)} {text} {prose(10)}" if text else text) for i, text in items] + [(20, prose(500)), (21, ""), (22, None)]
     changed = items[4][1].split()
     changed[3] = "changed"
@@ -102,7 +102,7 @@ def test_leaks(spark):
     found = decontamination.with_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame(items, "item_id long, text string")).collect()
     assert {(row["doc_id"], leak["item_id"], leak["first_word"]) for row in found for leak in row["leaks"]} == {
-        *((i, i, 30) for i in range(6)), (23, 4, 7)}
+        *((i, i, 30) for i in (*range(6), 7)), (23, 4, 7)}
 
 
 @pytest.mark.parametrize("n_words", [32, 50, 64])
@@ -122,3 +122,29 @@ def test_leaks_with_one_word_changed(spark, n_words):
     assert best[0] >= 0.8 and best[n_words - 1] >= 0.8
     assert {row["doc_id"]: [(leak["first_word"], leak["similarity"]) for leak in row["leaks"]] for row in found} == {
         i: [(20, similarity)] if similarity >= 0.8 else [] for i, similarity in best.items()}
+
+
+def test_leaks_with_random_edits(spark):
+    """Made-up items of words of very uneven length, copied with words changed, added, dropped and cut off."""
+    rng = random.Random(17)
+    prose = lambda n: [rng.choice("abcdefgh") * rng.choice((1, 2, 3, 9, 30)) + str(rng.randint(0, 99)) for _ in range(n)]
+    items = {i: prose(rng.randint(5, 70)) for i in range(150)}
+    docs = {}
+    for i, words in items.items():
+        copy = list(words)
+        for _ in range(rng.randint(0, 3)):
+            place = rng.randrange(len(copy))
+            copy[place:place + rng.randint(0, 1)] = prose(rng.randint(0, 1))
+        docs[i] = rng.choice((prose(9), [])) + copy[rng.choice((0, 0, 2)):] + rng.choice((prose(9), []))
+    found = decontamination.with_leaks(spark.createDataFrame([(i, " ".join(words)) for i, words in docs.items()], "doc_id long, text string"),
+                                       spark.createDataFrame([(i, " ".join(words)) for i, words in items.items()], "item_id long, text string")).collect()
+
+    shingles = lambda words: {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+    weigh = lambda found: sum(len("".join(shingle)) for shingle in found)
+    expected = set()
+    for i, item in items.items():
+        own, words = shingles(item), docs[i]
+        stretches = [shingles(words[max(0, k):max(0, k + len(item))]) for k in range(5 - len(item), len(words) - 4)]
+        expected |= {(i, i)} if any(own & one and weigh(own & one) >= 0.8 * weigh(own | one) for one in stretches) else set()
+    assert 50 < len(expected) < 140
+    assert {(row["doc_id"], leak["item_id"]) for row in found for leak in row["leaks"]} == expected
