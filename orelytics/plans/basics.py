@@ -92,6 +92,26 @@ SELECT date_id, equipment_id, shift_id, operator_id, tons_mined FROM fact_produc
 """
 
 
+def mixed_batches(spark: SparkSession, base_dir: str, day: int = 20240315, next_day: int = 20240316,
+                  target_dir: str | None = None) -> DataFrame:
+    """Append a day's production to a table that holds the day before. The new
+    rows come in another column order, without operators and fuel (NULL) and
+    without trips (0 by default)."""
+    production = Warehouse(spark, base_dir).fact_production
+    path = target_dir or run_dir(spark, "mixed_batches")
+    columns = ["date_id", "equipment_id", "shift_id", "operator_id", "tons_mined", "trips_count", "fuel_consumed_l"]
+    production.where(F.col("date_id") == day).select(*columns).write.mode("overwrite").parquet(path)
+    append_rows(production.where(F.col("date_id") == next_day).select("tons_mined", "shift_id", "equipment_id", "date_id"), path,
+                defaults={"trips_count": F.lit(0)})
+    return spark.read.parquet(path)
+
+
+MIXED_BATCHES_SQL = """
+SELECT date_id, equipment_id, shift_id, operator_id, tons_mined, trips_count, fuel_consumed_l FROM fact_production WHERE date_id = 20240315
+UNION ALL SELECT date_id, equipment_id, shift_id, NULL, tons_mined, 0, NULL FROM fact_production WHERE date_id = 20240316
+"""
+
+
 def telemetry_clone(spark: SparkSession, base_dir: str, target_dir: str | None = None) -> DataFrame:
     """An empty table with the telemetry schema, then one day's alarms appended."""
     wh = Warehouse(spark, base_dir)

@@ -218,14 +218,14 @@ def shift_summary(spark: SparkSession, base_dir: str, date_from="2025-01-01", da
 
 def load_shift_summary(spark: SparkSession, base_dir: str, date_from="2025-01-01", date_to="2025-01-15",
                        target_dir: str | None = None) -> DataFrame:
-    """Append the shift summary of a date range to the report table with a
-    creation time; returns the rows this run wrote. Each range has its own
-    folder, which a rerun of the same range replaces."""
+    """Store the shift summary of a date range in the report table with a
+    creation time; returns the rows of that range. The table is parted by date
+    and a run replaces the dates that it has rows for, so ranges may overlap."""
     path = target_dir or run_dir(spark, "report_shift_summary")
-    folder = f"{path}/period={as_date_id(date_from)}-{as_date_id(date_to)}"
-    (shift_summary(spark, base_dir, date_from, date_to)
-     .withColumn("created_at", F.lit(_now()).cast("timestamp_ntz")).write.mode("overwrite").parquet(folder))
-    return shape(spark.read.parquet(folder), SHIFT_SUMMARY_COLUMNS)
+    (shift_summary(spark, base_dir, date_from, date_to).withColumn("created_at", F.lit(_now()).cast("timestamp_ntz"))
+     .hint("rebalance", "report_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(path))
+    stored = spark.read.schema(f"{SHIFT_SUMMARY_COLUMNS}, created_at timestamp_ntz").parquet(path)
+    return shape(stored.where(F.col("report_date").between(as_date(date_from), as_date(date_to))), SHIFT_SUMMARY_COLUMNS)
 
 
 def rows_per_date(spark: SparkSession, summary: DataFrame, date_from, date_to) -> DataFrame:

@@ -1,8 +1,9 @@
-"""Machine time lost to stoppages, and the alarms that announce them."""
+"""Machine time and tons lost to stoppages, and the alarms that announce them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from orelytics.functions import shape
@@ -79,3 +80,34 @@ SELECT w.reason_id, any_value(r.reason_name) AS reason_name, count(*) AS failure
        100.0 * count(lead_min) / count(*) AS warned_pct, avg(lead_min) AS mean_lead_min
 FROM w LEFT JOIN dim_downtime_reason r ON r.reason_id = w.reason_id GROUP BY w.reason_id
 """
+
+
+def lost_tons(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tons lost to unplanned stoppages by mine and reason: a machine's usual
+    tons per operating hour for each hour that it stood still."""
+    wh = Warehouse(spark, base_dir)
+    worked = wh.fact_production.where("tons_mined >= 0 AND operating_hours > 0").dropDuplicates(["production_id"])
+    rates = worked.groupBy("equipment_id").agg((F.sum("tons_mined").cast("double") / F.sum("operating_hours").cast("double")).alias("rate"))
+    stopped = (wh.fact_downtime.where(~F.col("is_planned")).groupBy("equipment_id", "reason_id")
+               .agg(F.count(F.lit(1)).alias("stoppages"), (F.coalesce(F.sum("duration_min"), F.lit(0)) / 60).alias("hours")))
+    lost = (stopped.join(wh.dim_equipment.select("equipment_id", "mine_id"), "equipment_id").join(rates, "equipment_id", "left")
+            .groupBy("mine_id", "reason_id").agg(F.sum("stoppages").alias("stoppages"), F.sum("hours").alias("hours"),
+                                                 F.coalesce(F.sum(F.col("hours") * F.col("rate")), F.lit(0)).alias("lost_tons")))
+    of_mine = F.sum("lost_tons").over(W.partitionBy("mine_id"))  # a row per reason
+    out = (lost.withColumn("lost_pct", F.when(of_mine != 0, F.col("lost_tons") * 100 / of_mine))
+           .join(wh.dim_downtime_reason.select("reason_id", "reason_name"), "reason_id", "left"))
+    return shape(out, "mine_id int, reason_id int, reason_name string, stoppages bigint, hours double, lost_tons double, lost_pct double")
+
+
+LOST_TONS_SQL = """
+WITH r AS (SELECT equipment_id, sum(tons_mined)::DOUBLE / sum(operating_hours)::DOUBLE AS rate
+           FROM (SELECT DISTINCT production_id, equipment_id, tons_mined, operating_hours FROM fact_production WHERE tons_mined >= 0 AND operating_hours > 0)
+           GROUP BY 1),
+l AS (SELECT e.mine_id, d.reason_id, count(*) AS stoppages, coalesce(sum(d.duration_min), 0) / 60 AS hours,
+             coalesce(sum(d.duration_min / 60 * r.rate), 0) AS lost_tons
+      FROM fact_downtime d JOIN dim_equipment e ON e.equipment_id = d.equipment_id LEFT JOIN r ON r.equipment_id = d.equipment_id
+      WHERE NOT d.is_planned GROUP BY 1, 2)
+SELECT l.mine_id, l.reason_id, n.reason_name, l.stoppages, l.hours, l.lost_tons,
+       100 * l.lost_tons / nullif(sum(l.lost_tons) OVER (PARTITION BY l.mine_id), 0) AS lost_pct
+FROM l LEFT JOIN dim_downtime_reason n ON n.reason_id = l.reason_id
+"""

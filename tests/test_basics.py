@@ -4,7 +4,7 @@ from orelytics.plans import basics as b
 from tests.oracle import assert_same_rows
 from tests.plans import plan_text
 
-NAMES = ["scan_table", "shift_labels_source", "production_calendar", "typed_staging_table", "telemetry_clone",
+NAMES = ["scan_table", "shift_labels_source", "production_calendar", "typed_staging_table", "mixed_batches", "telemetry_clone",
          "project_columns", "filter_compare", "filter_between", "filter_in_list", "filter_null", "case_searched",
          "select_distinct", "join_star", "join_left", "join_global_aggregate", "lateral_machine_summary",
          "agg_global", "agg_grouped", "agg_by_expression", "agg_filter_clause", "agg_stddev", "win_over_aggregate",

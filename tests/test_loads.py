@@ -77,6 +77,14 @@ def test_reruns_store_one_copy(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/v/outcome=accepted").count() == accepted > 0
 
 
+def test_overlapping_summaries_store_each_date_once(spark, sf001, scratch_dir):
+    for period in (("2025-01-01", "2025-01-10"), ("2025-01-05", "2025-01-15")):
+        written = ld.load_shift_summary(spark, sf001, *period, target_dir=f"{scratch_dir}/summary")
+        assert written.count() == ld.shift_summary(spark, sf001, *period).count()
+    stored = spark.read.parquet(f"{scratch_dir}/summary")
+    assert stored.count() == stored.select("report_date", "shift_name", "mine_name").distinct().count() == ld.shift_summary(spark, sf001).count()
+
+
 def test_delete_leaves_other_days_alone(spark, sf001, scratch_dir):
     target = f"{scratch_dir}/t"
     first = ld.delete_day(spark, sf001, 20240401, target).first()

@@ -50,3 +50,12 @@ def test_oee_and_safe_rate_on_literals(spark):
 def F_col(name):
     from pyspark.sql import functions as F
     return F.col(name)
+
+
+def test_top_days_with_ties_and_few_days(spark, scratch_dir):
+    # Made-up records: machine 1 has four days, two of them equal, and two rows on one day; machine 2 has one day.
+    rows = [(1, 20240301, 5), (1, 20240302, 9), (1, 20240303, 4), (1, 20240303, 5), (1, 20240304, 1), (2, 20240301, 3)]
+    spark.createDataFrame(rows, "equipment_id long, date_id int, tons int").selectExpr(
+        "equipment_id", "date_id", "CAST(tons AS DECIMAL(12,2)) AS tons_mined").write.parquet(f"{scratch_dir}/fact_production.parquet")
+    found = {row.equipment_id: (row.days, [int(t) for t in row.top3]) for row in p.top_days_array(spark, scratch_dir).collect()}
+    assert found == {1: (4, [9, 9, 5]), 2: (1, [3])}

@@ -68,3 +68,14 @@ def test_episodes_in_any_order_of_arrival(spark):
     at = lambda day, hour, minute: dt.datetime(2024, 3, day, hour, minute)
     assert view(whole) == view(merged) == {(1, at(1, 8, 0), at(1, 19, 30), 4, (5, 6)), (1, at(2, 3, 31), at(2, 3, 31), 1, (7,)),
                                            (2, at(1, 12, 0), at(1, 12, 0), 1, (5,))}
+
+
+def test_lost_tons_match_sql(spark, sf001):
+    assert_same_rows(s.lost_tons(spark, sf001), sf001, s.LOST_TONS_SQL)
+
+
+def test_shares_of_lost_tons_add_up(spark, sf001):
+    shares = {}
+    for row in s.lost_tons(spark, sf001).collect():
+        shares.setdefault(row.mine_id, []).append(row.lost_pct)
+    assert shares and all(set(found) == {None} or abs(sum(found) - 100) < 1e-6 for found in shares.values())
