@@ -139,7 +139,8 @@ def equal_keys(keys: np.ndarray, wanted: np.ndarray, at: np.ndarray) -> tuple[np
 
 def best_match(item: Item, shingles: np.ndarray, weights: np.ndarray) -> tuple[float, int]:
     """Highest weighted Jaccard similarity of the item and a stretch of a text
-    that shares a shingle with it, and the first word where the item lies."""
+    that shares a shingle with it, and the first word where the item lies.
+    It is 0 for a text without such a stretch, whose fingerprint is near by chance."""
     size, at = len(item.places), np.arange(len(shingles))
     order = np.argsort(shingles, kind="stable")
     again = shingles[order[1:]] == shingles[order[:-1]]
@@ -154,6 +155,8 @@ def best_match(item: Item, shingles: np.ndarray, weights: np.ndarray) -> tuple[f
 
     known = np.minimum(np.searchsorted(item.shingles, shingles), len(item.shingles) - 1)
     common = item.shingles[known] == shingles
+    if not common.any():
+        return 0.0, 0
     shared = held(weights * common)
     alike = shared / (held(weights) + item.weights.sum() - shared + (shared == 0))
     at, known = at[common], known[common]

@@ -105,6 +105,14 @@ def test_leaks(spark):
         *((i, i, 30) for i in (*range(6), 7)), (23, 4, 7)}
 
 
+def test_text_like_an_item_only_by_its_fingerprint_is_kept(spark):
+    """Made-up phrases without a common shingle, whose fingerprints differ in two bits at most."""
+    docs = [(1, "door soon fuel sort bolt dark"), (2, "soon pipe hand push dark coal")]
+    left = decontamination.without_leaks(spark.createDataFrame(docs[:1], "doc_id long, text string"),
+                                         spark.createDataFrame(docs[1:], "item_id long, text string"))
+    assert [tuple(row) for row in left.collect()] == docs[:1]
+
+
 @pytest.mark.parametrize("n_words", [32, 50, 64])
 def test_leaks_with_one_word_changed(spark, n_words):
     rng = random.Random(n_words)
