@@ -113,6 +113,14 @@ def test_text_like_an_item_only_by_its_fingerprint_is_kept(spark):
     assert [tuple(row) for row in left.collect()] == docs[:1]
 
 
+def test_leak_report_leaves_out_items_near_by_chance(spark, scratch_dir):
+    """The same made-up phrases: the text holds one item and is like the other only by its fingerprint."""
+    texts = [(1, "door soon fuel sort bolt dark"), (2, "soon pipe hand push dark coal")]
+    spark.createDataFrame(texts[:1], "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame(texts, "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    assert [tuple(row) for row in decontamination.document_leaks(spark, scratch_dir).collect()] == [(1, 1, 0, 6, 1.0)]
+
+
 @pytest.mark.parametrize("n_words", [32, 50, 64])
 def test_leaks_with_one_word_changed(spark, n_words):
     rng = random.Random(n_words)
