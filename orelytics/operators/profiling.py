find_determinants: group all rows by one column set at a time, and by fewer sets

Symptom: the search spilled to disk: each task grouped its rows by up to six column sets at once, and sets that only a few rows break were checked on the whole table, size after size.
Evidence: on 11 million production rows (six tasks at a time, 5.4 GB heap) tasks spilled 17137 MB from memory, 2132 MB on disk, and shuffled 2779 MB; the largest task held 823 MB.
Fix: the column nearest to determining the target leaves few rows that can break a set holding it, and these are tried for all such sets; one check of all other columns rules out the sets without it. The sets left are checked one at a time, and the rows tried first are spread over tasks.
Effect: at 1 GB of input CPU 1284 -> 384 s, shuffle 4.00 -> 1.06 GB, spill 2.01 -> 0.00 GB, read 0.28 -> 0.34 GB, longest task 62 -> 4 s, peak JVM execution memory of a task 839 -> 134 MB; at 6 GB of input CPU 7900 -> 868 s, shuffle 27.83 -> 6.09 GB, spill 23.61 -> 0.00 GB, read 1.72 -> 1.73 GB, longest task 117 -> 7 s, peak JVM execution memory of a task 2248 -> 436 MB; with hot keys, at 1 GB of input CPU 496 -> 495 s, shuffle 2.82 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.52 GB, longest task 12 -> 3 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -100,15 +100,28 @@ def exact_percentiles(values: DataFrame, key: str, value: str, fractions: dict[s
     return totals.join(wide, key)
 
 
-def _combinations(df: DataFrame, target: str, candidates: list[str], sets: list[tuple[str, ...]]) -> DataFrame:
-    """Per column set (its place in ``sets``): distinct combinations of values, and
-    whether one of them occurs with different targets. NULL is a value."""
-    keyed = df.select(F.col(target).alias("_target"), F.explode(F.array(*[
-        F.struct(F.lit(i).alias("set"), *[(F.col(c) if c in columns else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in candidates])
+def _disputed(target: str) -> Column:
+    """Whether the rows of a group differ in ``target``. NULL is a value."""
+    mixed = (F.min(target) != F.max(target)) | ((F.count(target) > 0) & (F.count(target) < F.count(F.lit(1))))
+    return F.coalesce(mixed, F.lit(False))
+
+
+def _ruled_out(few_rows: DataFrame, target: str, candidates: list[str], sets: list[tuple[str, ...]]) -> dict[tuple[str, ...], int]:
+    """The column sets in which some of ``few_rows`` agree while they differ in the
+    target, with the number of such rows. Every row is held once per set."""
+    keyed = few_rows.select(F.col(target).alias("_target"), F.explode(F.array(*[
+        F.struct(F.lit(i).alias("set"), *[(F.col(c) if c in columns else F.lit(None).cast(few_rows.schema[c].dataType)).alias(c) for c in candidates])
         for i, columns in enumerate(sets)])).alias("key")).select("_target", "key.*")
-    mixed = (F.min("_target") != F.max("_target")) | ((F.count("_target") > 0) & (F.count("_target") < F.count(F.lit(1))))
-    return (keyed.groupBy("set", *candidates).agg(F.coalesce(mixed, F.lit(False)).alias("mixed"))
-            .groupBy("set").agg(F.count(F.lit(1)).alias("combinations"), F.max("mixed").alias("mixed")))
+    groups = keyed.groupBy("set", *candidates).agg(F.count(F.lit(1)).alias("_rows"), _disputed("_target").alias("_disputed"))
+    return {sets[row[0]]: row[1] for row in groups.where("_disputed").groupBy("set").agg(F.sum("_rows")).collect()}
+
+
+def _combinations(df: DataFrame, target: str, columns: tuple[str, ...]) -> tuple[int, int, int]:
+    """Distinct combinations of values in ``columns``, all rows, and the rows whose
+    combination occurs with different targets."""
+    groups = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("_rows"), _disputed(target).alias("_disputed"))
+    return tuple(groups.agg(F.count(F.lit(1)), F.coalesce(F.sum("_rows"), F.lit(0)),
+                            F.coalesce(F.sum(F.when(F.col("_disputed"), F.col("_rows"))), F.lit(0))).first())
 
 
 def determining_sets(df: DataFrame, target: str, candidates: list[str]) -> list[tuple[tuple[str, ...], int]]:
@@ -116,19 +129,48 @@ def determining_sets(df: DataFrame, target: str, candidates: list[str]) -> list[
     agree in the whole set and differ in the target. Each comes with its
     number of distinct combinations.
 
-    Two rows are enough to rule a set out, so :data:`TRIED_ROWS` rows are looked at
-    first. The sets left are checked on all rows, small ones first; one that
-    contains a set already found is never checked.
+    Two rows are enough to rule out a set and all sets within it, so most sets are
+    ruled out without a look at every row:
+
+    * :data:`TRIED_ROWS` rows are tried for all sets.
+    * Of the column that comes nearest to determining the target, only rows whose
+      value occurs with different targets can rule out a set that holds it. If they
+      are few, they are tried for all those sets.
+    * If all other columns together don't determine the target, no set without that
+      column does.
+
+    The sets left are checked on all rows, small ones first and one at a time, so
+    that a task holds the combinations of one set. One that contains a set already
+    found is never checked.
     """
     candidates = sorted(candidates)
+    df = df.select(target, *candidates)
     sets = [columns for size in range(1, len(candidates) + 1) for columns in combinations(candidates, size)]
-    tried = _combinations(df.select(target, *candidates).limit(TRIED_ROWS), target, candidates, sets)
-    ruled_out = {sets[row.set] for row in tried.where("mixed").collect()}
+    # Spread over tasks, as every tried row is held once for each set.
+    tried = _ruled_out(df.limit(TRIED_ROWS).repartition(len(candidates)), target, candidates, sets)
+    nearest = min(candidates, key=lambda c: tried.get((c,), 0))
+    left = [columns for columns in sets if columns not in tried]
+
+    holding = [columns for columns in left if nearest in columns]
+    _, rows, disputed = _combinations(df, target, (nearest,))
+    if not rows:
+        return []
+    if 0 < disputed * len(holding) < rows:
+        values = df.groupBy(nearest).agg(_disputed(target).alias("_disputed")).where("_disputed").select(F.col(nearest).alias("_value"))
+        if disputed <= TRIED_ROWS:
+            values = F.broadcast(values)
+        few_rows = df.join(values, F.col(nearest).eqNullSafe(F.col("_value")), "left_semi")
+        broken = _ruled_out(few_rows, target, candidates, holding)
+        left = [columns for columns in left if columns not in broken]
+
+    others = tuple(c for c in candidates if c != nearest)
+    if others in left and _combinations(df, target, others)[2]:
+        left = [columns for columns in left if nearest in columns]
+
     found: list[tuple[tuple[str, ...], int]] = []
-    for size in range(1, len(candidates) + 1):
-        left = [columns for columns in sets if len(columns) == size and columns not in ruled_out
-                and not any(set(smaller) <= set(columns) for smaller, _ in found)]
-        if left:
-            checked = _combinations(df, target, candidates, left).where("NOT mixed").collect()
-            found += [(left[row.set], row.combinations) for row in checked]
+    for columns in left:
+        if not any(set(smaller) <= set(columns) for smaller, _ in found):
+            count, _, disputed = _combinations(df, target, columns)
+            if not disputed:
+                found.append((columns, count))
     return found

@@ -58,6 +58,32 @@ def test_determinants_with_nulls(spark, monkeypatch, tried):
     assert sorted(got) == sorted(plain_determinants(rows, "t", "abcde")) == [(("a", "b"), 9), (("e",), 9)]
 
 
+@pytest.mark.parametrize("tried", [5, 1000])
+def test_determinants_beside_a_nearly_determining_column(spark, monkeypatch, tried):
+    # Made-up rows: t follows from machine, but for one machine and the rows without one, which moved on day 7.
+    monkeypatch.setattr(profiling, "TRIED_ROWS", tried)
+    draw = random.Random(3)
+    rows = []
+    for day in range(15):
+        for machine in [None, *range(40)]:
+            moved = machine in (None, 4) and day >= 7
+            rows.append({"crew": draw.randrange(9), "day": day, "level": draw.choice([None, 1, 2]), "machine": machine,
+                         "shift": draw.randrange(3), "t": 50 if moved else (machine or 0) % 3})
+    df = spark.createDataFrame([tuple(row.values()) for row in rows], "crew int, day int, level int, machine int, shift int, t int")
+    checked, check = [], profiling._combinations
+    monkeypatch.setattr(profiling, "_combinations", lambda *args: checked.append(args[-1]) or check(*args))
+    candidates = ["crew", "day", "level", "machine", "shift"]
+    found = profiling.determining_sets(df, "t", candidates)
+    assert sorted(found) == sorted(plain_determinants(rows, "t", candidates))
+    assert (("day", "machine"), 615) in found
+    # All rows are grouped by one set at a time: by the nearest column, by all others together, and by what was found.
+    assert set(checked) <= {("machine",), ("crew", "day", "level", "shift"), *dict(found)}
+
+
+def test_determinants_of_no_rows(spark):
+    assert profiling.determining_sets(spark.createDataFrame([], "a int, b int, t int"), "t", ["a", "b"]) == []
+
+
 def test_total_rows_of_an_empty_period(spark, sf0001):
     period = {"date_from": 20300101, "date_to": 20300131}
     assert [tuple(r) for r in mine_kpis.mine_type_cube(spark, sf0001, **period).collect()] == [(None, None, 3, None, None)]
