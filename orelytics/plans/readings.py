resample_telemetry: order readings by sensor and day once, in one pass

Symptom: the daily means shuffled several times what they read: all readings moved once to find re-sent ones and again to be put in order, and the days without readings worked the whole series out a second time.
Evidence: on 2.8 million readings the plan had six exchanges and one more that was reused; 197 MB were written and 263 MB read in shuffles, at 519 CPU seconds a GB.
Fix: a re-sent reading is recognised by the next one in the same order that gives each value its time, so readings move once, by sensor and day. Days without readings follow from the day before them in the same pass.
Effect: at 1 GB of input CPU 794 -> 480 s, shuffle 2.05 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 570 -> 638 MB; at 6 GB of input CPU 2856 -> 1632 s, shuffle 12.71 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 906 -> 638 MB; with hot keys, at 1 GB of input CPU 726 -> 479 s, shuffle 1.83 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 570 MB.

@@ -22,25 +22,28 @@ def daily_means(spark: SparkSession, base_dir: str) -> DataFrame:
     to the next is one value, so a busy sensor is worked on by many tasks.
     """
     readings = (Warehouse(spark, base_dir).fact_telemetry.where("sensor_value IS NOT NULL")
-                .groupBy("sensor_id", "date_id", "time_id").agg(F.max(F.struct("telemetry_id", "sensor_value")).alias("latest"))
-                .select("sensor_id", date_of("date_id").alias("day"), F.col("latest.sensor_value").alias("value"),
+                .select("sensor_id", date_of("date_id").alias("day"), "time_id", "telemetry_id", F.col("sensor_value").alias("value"),
                         (F.floor(F.col("time_id") / 100) * 60 + F.col("time_id") % 100).cast("int").alias("minute")))
-    next_minute = F.lead("minute", 1, MINUTES_PER_DAY).over(W.partitionBy("sensor_id", "day").orderBy("minute"))
-    days = (readings.withColumn("held", F.col("value") * (next_minute - F.col("minute")))
+    in_order = W.partitionBy("sensor_id", "day").orderBy("minute", "time_id", "telemetry_id", "value")
+    sent_again = F.col("next_minute").eqNullSafe(F.col("minute")) & F.col("next_time").eqNullSafe(F.col("time_id"))
+    days = (readings.withColumn("next_minute", F.lead("minute", 1, MINUTES_PER_DAY).over(in_order))
+            .withColumn("next_time", F.lead("time_id").over(in_order)).where(~sent_again)
+            .withColumn("held", F.col("value") * (F.col("next_minute") - F.col("minute")))
             .groupBy("sensor_id", "day").agg(F.count(F.lit(1)).alias("readings"), F.min("minute").alias("from_minute"), F.sum("held").alias("held"),
                                              F.max_by("value", "minute").alias("last_value")))
     by_day = W.partitionBy("sensor_id").orderBy("day")
     days = days.withColumn("before", F.lag("last_value").over(by_day)).withColumn("next_day", F.lead("day").over(by_day))
-    own = days.select("sensor_id", "day", "readings",
-                      F.when(F.col("before").isNull(), MINUTES_PER_DAY - F.col("from_minute")).otherwise(MINUTES_PER_DAY).alias("covered_min"),
-                      (F.col("held") + F.coalesce(F.col("before") * F.col("from_minute"), F.lit(0))).alias("held"))
-    silent = (days.where(F.date_diff("next_day", "day") > 1)
-              .select("sensor_id", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next_day", 1))).alias("day"), F.lit(0).alias("readings"),
-                      F.lit(MINUTES_PER_DAY).alias("covered_min"), (F.col("last_value") * MINUTES_PER_DAY).alias("held")))
+    # Each day is followed by the days without readings up to the next one.
+    silent_days = F.coalesce(F.date_diff("next_day", "day") - 1, F.lit(0))
+    days = days.withColumn("later", F.explode(F.sequence(F.lit(0), silent_days)))
+    own = F.col("later") == 0
+    held = F.when(own, F.col("held") + F.coalesce(F.col("before") * F.col("from_minute"), F.lit(0))).otherwise(F.col("last_value") * MINUTES_PER_DAY)
+    covered = F.when(own & F.col("before").isNull(), MINUTES_PER_DAY - F.col("from_minute")).otherwise(MINUTES_PER_DAY)
+    days = days.select("sensor_id", F.date_add("day", F.col("later")).alias("day"), F.when(own, F.col("readings")).otherwise(0).alias("readings"),
+                       covered.alias("covered_min"), held.alias("held"))
     # Divided as decimals, the mean of equal values is that value.
     mean = F.col("held").cast("decimal(30,12)") / F.col("covered_min")
-    return shape(own.unionByName(silent).withColumn("mean_value", mean),
-                 "sensor_id bigint, day date, readings bigint, covered_min int, mean_value double")
+    return shape(days.withColumn("mean_value", mean), "sensor_id bigint, day date, readings bigint, covered_min int, mean_value double")
 
 
 # Cuts each value's whole time, to the next reading or the end of the last day, at midnight.

@@ -5,6 +5,7 @@ import random
 
 from orelytics.plans import duties, readings
 from tests.oracle import assert_same_rows
+from tests.plans import plan_text
 
 
 def test_daily_means_match_sql(spark, sf001):
@@ -31,6 +32,25 @@ def test_daily_means_minute_by_minute(spark, scratch_dir):
     assert {(r.sensor_id, r.day): (r.readings, r.covered_min, round(r.mean_value, 9)) for r in found} == expected
 
 
+def test_daily_means_of_odd_readings(spark, scratch_dir):
+    # Made-up readings: a repeated id, missing ids, times, days and sensors, and two times that mean the same minute.
+    rows = [(5, 1, 20240301, 600, 2), (5, 1, 20240301, 600, 3), (None, 1, 20240301, 600, 9), (7, 1, 20240301, None, 4), (8, 1, 20240303, 0, 1),
+            (9, 2, 20240301, None, 5), (10, None, 20240301, 1200, 5), (11, 3, None, 0, 5), (12, 3, 20240301, 1200, 1),
+            (13, 4, 20240301, 60, 2), (14, 4, 20240301, 100, 2)]
+    spark.createDataFrame(rows, "telemetry_id long, sensor_id long, date_id int, time_id int, v int").selectExpr(
+        "* EXCEPT (v)", "CAST(v AS DECIMAL(10,2)) AS sensor_value").write.parquet(f"{scratch_dir}/fact_telemetry.parquet")
+    first, second, third = (dt.date(2024, 3, day) for day in (1, 2, 3))
+    assert {tuple(row) for row in readings.daily_means(spark, scratch_dir).collect()} == {
+        (1, first, 2, 1080, 3), (1, second, 0, 1440, 3), (1, third, 1, 1440, 1), (2, first, 1, None, None), (None, first, 1, 720, 5),
+        (3, None, 1, 1440, 5), (3, first, 1, 1440, 3), (4, first, 2, 1380, 2)}
+
+
+def test_daily_means_move_readings_once(spark, sf0001):
+    plan = plan_text(readings.daily_means(spark, sf0001), "simple")
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange") == 2  # readings by sensor and day, then one row of each day by sensor
+
+
 def test_unbroken_duties_match_sql(spark, sf001):
     assert_same_rows(duties.unbroken_duties(spark, sf001), sf001, duties.UNBROKEN_DUTIES_SQL)
 
