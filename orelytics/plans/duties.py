report_unbroken_duty: find the runs first, then gather their records only

Symptom: the report shuffled several times what it read: every production record was put together by id twice, then moved by operator, shift and machine, though most shifts stand alone and are dropped at the end.
Evidence: on 1.1 million production rows the plan had nine exchanges, which wrote and read 160 MB, at 602 CPU seconds a GB.
Fix: runs are found on distinct operators and shifts alone, from where each one starts, and short ones are dropped there. Records are joined to the runs that are left, and repeated records are removed after that; records with the same production_id are taken to be copies of one another.
Effect: at 1 GB of input CPU 528 -> 350 s, shuffle 1.62 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.16 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 302 -> 176 MB; at 6 GB of input CPU 1720 -> 978 s, shuffle 9.95 -> 3.42 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 0.98 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 1074 -> 503 MB; with hot keys, at 1 GB of input CPU 482 -> 360 s, shuffle 1.49 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.16 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 302 -> 180 MB.

@@ -19,20 +19,25 @@ def unbroken_duties(spark: SparkSession, base_dir: str, at_least: int = 2) -> Da
 
     Shifts are numbered through: shift 1 of a day follows shift 3 of the day
     before. Runs are found on one row per operator and shift, so an operator id
-    that stands on very many records costs no more than the calendar.
+    that stands on very many records costs no more than the calendar. Only records
+    of the runs that are kept are worked on further. Records with the same
+    ``production_id`` are copies and count once.
     """
     rows = (Warehouse(spark, base_dir).fact_production
             .where(F.col("operator_id").isNotNull() & F.col("shift_id").between(1, SHIFTS_PER_DAY))
             .select("production_id", "operator_id", "equipment_id", "operating_hours",
-                    (F.unix_date(date_of("date_id")) * SHIFTS_PER_DAY + F.col("shift_id") - 1).alias("slot"))
-            .dropDuplicates(["production_id"]))
-    worked = rows.groupBy("operator_id", "slot", "equipment_id").agg(F.sum("operating_hours").alias("hours"))
-    in_order = W.partitionBy("operator_id").orderBy("slot")
-    runs = worked.select("operator_id", "slot").distinct().withColumn("run", F.col("slot") - F.row_number().over(in_order))
-    duties = (worked.join(runs, ["operator_id", "slot"]).groupBy("operator_id", "run")
-              .agg(F.min("slot").alias("first"), (F.max("slot") - F.min("slot") + 1).alias("shifts"),
-                   F.countDistinct("equipment_id").alias("machines"), F.sum("hours").alias("hours"))
-              .where(F.col("shifts") >= at_least)
+                    (F.unix_date(date_of("date_id")) * SHIFTS_PER_DAY + F.col("shift_id") - 1).alias("slot")))
+    of_operator = W.partitionBy("operator_id")
+    # A run starts after a gap, and ends with the shift before the next start or with the operator's last one.
+    runs = (rows.select("operator_id", F.col("slot").alias("first")).distinct()
+            .withColumn("before", F.lag("first").over(of_operator.orderBy("first"))).withColumn("latest", F.max("first").over(of_operator))
+            .where(F.col("before").isNull() | (F.col("before") < F.col("first") - 1))
+            .withColumn("last", F.coalesce(F.lead("before").over(of_operator.orderBy("first")), "latest"))
+            .where(F.col("last") - F.col("first") + 1 >= at_least))
+    slots = runs.select("operator_id", "first", "last", F.explode(F.sequence("first", "last")).alias("slot"))
+    duties = (rows.join(slots, ["operator_id", "slot"]).dropDuplicates(["production_id"])
+              .groupBy("operator_id", "first", "last").agg(F.countDistinct("equipment_id").alias("machines"), F.sum("operating_hours").alias("hours"))
+              .withColumn("shifts", F.col("last") - F.col("first") + 1)
               .withColumn("first_day", F.date_from_unix_date(F.floor(F.col("first") / SHIFTS_PER_DAY).cast("int")))
               .withColumn("first_shift", F.pmod("first", F.lit(SHIFTS_PER_DAY)) + 1))
     return shape(duties, "operator_id bigint, first_day date, first_shift int, shifts bigint, machines bigint, hours decimal(22,2)")

@@ -62,3 +62,20 @@ def test_duty_over_month_end(spark, scratch_dir):
     spark.createDataFrame(rows, "production_id long, operator_id long, date_id int, shift_id int, equipment_id long").selectExpr(
         "*", "CAST(4 AS DECIMAL(12,2)) AS operating_hours").write.parquet(f"{scratch_dir}/fact_production.parquet")
     assert [tuple(row) for row in duties.unbroken_duties(spark, scratch_dir).collect()] == [(7, dt.date(2024, 2, 29), 3, 2, 2, 12)]
+
+
+def test_duties_of_odd_records(spark, scratch_dir):
+    # Made-up records: one repeated, and missing days, machines and hours.
+    rows = [(1, 7, 20240301, 1, 1, 4), (1, 7, 20240301, 1, 1, 4), (2, 7, 20240301, 2, None, 4), (3, 7, 20240301, 3, 1, None),
+            (4, 7, None, 1, 2, 4), (5, 9, 20240301, 2, None, None), (6, 7, 20240303, 3, 2, 1)]
+    spark.createDataFrame(rows, "production_id long, operator_id long, date_id int, shift_id int, equipment_id long, h int").selectExpr(
+        "* EXCEPT (h)", "CAST(h AS DECIMAL(12,2)) AS operating_hours").write.parquet(f"{scratch_dir}/fact_production.parquet")
+    long, *short = [(7, dt.date(2024, 3, 1), 1, 3, 1, 8), (7, dt.date(2024, 3, 3), 3, 1, 1, 1), (9, dt.date(2024, 3, 1), 2, 1, 0, None)]
+    assert [tuple(row) for row in duties.unbroken_duties(spark, scratch_dir).collect()] == [long]
+    assert {tuple(row) for row in duties.unbroken_duties(spark, scratch_dir, at_least=1).collect()} == {long, *short}
+
+
+def test_duties_gather_records_of_kept_runs_only(spark, sf0001):
+    plan = plan_text(duties.unbroken_duties(spark, sf0001), "simple")
+    assert plan.count("Exchange hashpartitioning(production_id") == 1
+    assert plan.index("Exchange hashpartitioning(production_id") < plan.index("Join [operator_id")  # the plan is printed from its end
